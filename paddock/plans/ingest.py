@@ -62,7 +62,8 @@ def raw_lap_rows(raw: DataFrame, schedule: DataFrame) -> DataFrame:
     laps = laps.join(starts, cond, "left").drop("_sy", "_sg", "_ss", "_best", "archive_path")
     laps = laps.withColumn("source", F.lit(LAP_SOURCE)).select(*LAP_COLUMNS)
     keys = [f"_key_{k}" for k in LAP_KEY]
-    keyed = laps.select("*", *[LAP_KEY_FORMS.get(k, F.col)(F.col(k)).alias(f"_key_{k}") for k in LAP_KEY])
+    keyed = laps.select("*", *[(LAP_KEY_FORMS[k](F.col(k)) if k in LAP_KEY_FORMS else F.col(k))
+                               .alias(f"_key_{k}") for k in LAP_KEY])
     return top_per_key(keyed, keys, [F.col("timestamp_utc").isNotNull()]).select(*LAP_COLUMNS)
 
 
