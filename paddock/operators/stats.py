@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import text as T
+from paddock.operators.order import running_total
 
 
 def value_counts(df: DataFrame, col: str, null_label: str | None = None) -> DataFrame:
@@ -173,12 +174,11 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
 def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     """Attach the average (mid) rank of ``col`` to every row.
 
-    Values are reduced to (value, count); cumulative counts come from a
-    window over the distinct values, which are far fewer than the rows.
+    Values are reduced to (value, count); the running count over the
+    distinct values is computed in parallel over a range-partitioned sort.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = (counts.withColumn("_cum", F.sum("_c").over(w))
+    ranks = (running_total(counts, col, "_c", "_cum")
              .select(col, (F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(out)))
     return df.join(ranks, col)
 
@@ -201,7 +201,10 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
             va, vb = T.finite(a), T.finite(b)
             both = va.isNotNull() & vb.isNotNull()
             n = F.count_if(both)
-            r = F.when(n >= 2, pearson_expr(F.when(both, va), F.when(both, vb)))
+            if a == b:
+                r = F.when((n >= 2) & (F.var_pop(va) > 0), F.lit(1.0))
+            else:
+                r = F.when(n >= 2, pearson_expr(F.when(both, va), F.when(both, vb)))
             parts.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                   n.alias("n"), r.alias("r")))
     return df.agg(F.array(*parts).alias("_p")).select(F.inline("_p"))

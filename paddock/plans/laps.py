@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import text as T
 from paddock.operators import stats as S
 from paddock.operators.clean import clean_laps as clean_laps_op
+from paddock.operators.order import with_global_position
 from paddock.operators.lookup import (attach_circuit_contains, resolve_alias as resolve_alias_op,
                                       resolve_alias_contains as resolve_contains_op)
 from paddock.operators.temporal import (rebuild_timestamps as rebuild_op, scheduled_practice,
@@ -43,10 +44,8 @@ def session_bounds(spark: SparkSession, root: str) -> DataFrame:
 def sort_chronological(spark: SparkSession, root: str) -> DataFrame:
     """All laps in chronological order with a practice rank and position.
 
-    The position comes from a global sort (range-partitioned by Spark)
-    followed by ``zipWithIndex``-free numbering: per-partition counts are
-    summed in a small window over partition ids, so no single task sees
-    all rows.
+    The position comes from a range-partitioned sort with per-partition
+    offsets, so no single task sees all rows.
     """
     prepare_session(spark)
     laps = read_table(spark, root, "laps").select(
@@ -59,25 +58,6 @@ def sort_chronological(spark: SparkSession, root: str) -> DataFrame:
         "ord", "year", "gp_name", "session", "session_rank", "driver", "lap_number", "timestamp_utc")
 
 
-def with_global_position(df: DataFrame, order: list, out: str) -> DataFrame:
-    """1-based position of each row in a total sort, computed distributed.
-
-    The sort range-partitions the rows; each row's position is its rank
-    within its partition plus the row count of all earlier partitions,
-    taken from a per-partition count table (one row per partition).
-    """
-    sorted_df = df.sort(*order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*order)
-    local = sorted_df.withColumn("_local", F.row_number().over(w))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-            .withColumn(out, (F.col("_local") + F.col("_off")).cast("long"))
-            .drop("_pid", "_local", "_off"))
-
-
 def normalize_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct stored session label with its standard practice label."""
     prepare_session(spark)

@@ -1,0 +1 @@
+"""Structured Streaming runs of the ingest jobs over landed files."""
