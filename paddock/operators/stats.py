@@ -193,21 +193,33 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair, nulls dropped per pair, in one
-    aggregation; returned long with the pair's complete count."""
-    parts = []
-    for a in cols:
-        for b in cols:
-            va, vb = T.finite(a), T.finite(b)
-            both = va.isNotNull() & vb.isNotNull()
-            n = F.count_if(both)
-            if a == b:
-                r = F.when((n >= 2) & (F.var_pop(va) > 0), F.lit(1.0))
-            else:
-                r = F.when(n >= 2, pearson_expr(F.when(both, va), F.when(both, vb)))
-            parts.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  n.alias("n"), r.alias("r")))
-    return df.agg(F.array(*parts).alias("_p")).select(F.inline("_p"))
+    """Pearson r for every ordered pair, nulls dropped per pair.
+
+    Each row is unpivoted into its unordered column pairs and the pair
+    moments (count and centred sums of squares and products) are
+    aggregated per pair, map-side first; the result is mirrored to all
+    ordered pairs.  A pair with fewer than two complete rows, or with a
+    constant column, has a null r; the diagonal is 1 otherwise.
+    """
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    vals = [T.finite(c) for c in cols]
+    items = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"),
+                               vals[i].alias("_a"), vals[j].alias("_b")) for i, j in pairs])
+    long = df.select(F.inline(items)).where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    m = long.groupBy("_i", "_j").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx("_b", "_a").alias("_sxx"),
+        F.regr_syy("_b", "_a").alias("_syy"), F.regr_sxy("_b", "_a").alias("_sxy"))
+    r = F.when((F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
+               F.when(F.col("_i") == F.col("_j"), F.lit(1.0))
+               .otherwise(F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    grid = df.sparkSession.createDataFrame(pairs, "_i int, _j int")
+    full = (F.broadcast(grid).join(m.select("_i", "_j", "n", r.alias("r")), ["_i", "_j"], "left")
+            .select("_i", "_j", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r"))
+    mirrored = full.unionByName(
+        full.where(F.col("_i") != F.col("_j")).select(F.col("_j").alias("_i"), F.col("_i").alias("_j"), "n", "r"))
+    return mirrored.select(F.get(names, F.col("_i")).alias("col_a"),
+                           F.get(names, F.col("_j")).alias("col_b"), "n", "r")
 
 
 def variance_ranking(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -232,3 +232,87 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.crossJoin(p)
     return out.withColumn("joinability_target_met", F.col("joinability.rate") >= 0.95)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+
+STRIP = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+
+COVERAGE_CTE = """
+sessions AS (
+  SELECT year, gp_name, session, min(timestamp_utc) AS start_utc, max(timestamp_utc) AS end_utc
+  FROM laps
+  WHERE year IS NOT NULL AND gp_name IS NOT NULL AND session IS NOT NULL AND timestamp_utc IS NOT NULL
+  GROUP BY year, gp_name, session),
+coverage AS (
+  SELECT s.*, (SELECT count(*) FROM weather_log w
+               WHERE w.timestamp_utc BETWEEN s.start_utc - INTERVAL 60 MINUTE
+                                         AND s.end_utc + INTERVAL 60 MINUTE) AS weather_rows_in_window
+  FROM sessions s)"""
+
+WEATHER_COVERAGE_SQL = f"""WITH {COVERAGE_CTE}
+SELECT year, gp_name, session, start_utc, end_utc, weather_rows_in_window,
+       weather_rows_in_window > 0 AS has_weather FROM coverage"""
+
+COVERAGE_RATE_SQL = f"""WITH {COVERAGE_CTE}
+SELECT count(*) AS sessions_checked, count_if(weather_rows_in_window > 0) AS sessions_with_weather,
+       coalesce(count_if(weather_rows_in_window > 0) / nullif(count(*), 0), 0.0) AS rate
+FROM coverage"""
+
+SEASON_COVERAGE_SQL = f"""WITH {COVERAGE_CTE}
+SELECT year, count(DISTINCT session) AS session_labels, count(*) AS sessions,
+       count_if(weather_rows_in_window > 0) AS sessions_with_weather
+FROM coverage WHERE year IS NOT NULL GROUP BY year"""
+
+COVERAGE_ESTIMATE_SQL = """
+WITH slots AS (""" + "\n  UNION ALL ".join(
+    f"SELECT year, {STRIP.format('EventName')} AS gp_name, Session{i} AS session FROM schedule"
+    for i in range(1, 6)) + """),
+expected AS (SELECT count(*) AS n FROM (
+  SELECT DISTINCT year, gp_name, regexp_extract(lower(session), 'practice ([1-3])', 1)
+  FROM slots WHERE regexp_matches(lower(session), 'practice [1-3]'))),
+days AS (SELECT count(*) AS n FROM (
+  SELECT DISTINCT circuit_id, CAST(timezone('UTC', timestamp_utc) AS DATE)
+  FROM weather_log WHERE circuit_id IS NOT NULL AND timestamp_utc IS NOT NULL))
+SELECT expected.n AS sessions_expected, days.n AS circuit_days_with_weather,
+       CASE WHEN expected.n > 0 THEN days.n / expected.n END AS ratio
+FROM expected, days"""
+
+MEASURES = ["temp_c", "humidity_pct", "precip_mm", "wind_speed_ms"]
+
+MISSINGNESS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS \"column\", count(*) AS rows, count_if({c} IS NULL OR isnan({c})) AS nulls, "
+     f"coalesce(count_if({c} IS NULL OR isnan({c})) / nullif(count(*), 0), 0.0) AS rate FROM weather_log"
+     for c in MEASURES]
+    + ["SELECT 'weather_main', count(*), count_if(weather_main IS NULL OR "
+       f"{STRIP.format('weather_main')} IN ('', 'None', 'nan')), "
+       "coalesce(count_if(weather_main IS NULL OR "
+       f"{STRIP.format('weather_main')} IN ('', 'None', 'nan')) / nullif(count(*), 0), 0.0) FROM weather_log"])
+
+NUMERIC_RANGES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", min(v) AS min, max(v) AS max, avg(v) AS mean FROM "
+    f"(SELECT {c} AS v FROM {t} WHERE {c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c})) HAVING count(*) > 0"
+    for t, c in [("laps", "lap_time_s")] + [("weather_log", m) for m in MEASURES])
+
+DUPLICATE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS groups, coalesce(sum(n - 1), 0)::BIGINT AS surplus, "
+    f"coalesce(sum(CASE WHEN n > 1 THEN n END), 0)::BIGINT AS in_repeated "
+    f"FROM (SELECT count(*) AS n FROM {t} GROUP BY {keys})"
+    for t, keys in [("laps", "year, gp_name, session, driver, lap_number"),
+                    ("weather_log", "circuit_id, timestamp_utc")])
+
+TABLE_PROFILE_SQL = f"""
+SELECT 'laps' AS "table", count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT year, gp_name, session, driver, lap_number FROM laps)) AS distinct_keys,
+       count_if(year IS NULL OR gp_name IS NULL OR session IS NULL OR driver IS NULL OR lap_number IS NULL
+                OR {STRIP.format('gp_name')} = '' OR {STRIP.format('session')} = '' OR {STRIP.format('driver')} = '') AS blank_keys,
+       min(timestamp_utc) AS min_time, max(timestamp_utc) AS max_time,
+       count(DISTINCT year(timestamp_utc)) AS years,
+       (SELECT count(*) FROM (SELECT DISTINCT year, gp_name, session FROM laps)) AS sessions
+FROM laps
+UNION ALL
+SELECT 'weather_log', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT circuit_id, timestamp_utc FROM weather_log)),
+       count_if(circuit_id IS NULL OR timestamp_utc IS NULL OR {STRIP.format('circuit_id')} = ''),
+       min(timestamp_utc), max(timestamp_utc), count(DISTINCT year(timestamp_utc)), NULL
+FROM weather_log"""

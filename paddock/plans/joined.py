@@ -247,3 +247,163 @@ def seeded_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     return df.withColumn("_h", h).orderBy("_h", *df.columns).limit(n).drop("_h")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names),
+# written independently of the DataFrame jobs: the as-of match is a range
+# join ranked by distance instead of running windows.
+
+STRIP = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+
+CLEAN_LAPS_CTE = f"""
+std AS (
+  SELECT year, gp_name,
+         CASE WHEN regexp_matches(lower({STRIP.format('session')}), '^(practice |fp)[1-3]$')
+              THEN 'FP' || right(lower({STRIP.format('session')}), 1)
+              ELSE upper(lower({STRIP.format('session')})) END AS session,
+         driver, team, stint_number, upper({STRIP.format('compound_code')}) AS compound_code,
+         tyre_age_laps, lap_number,
+         CASE WHEN isnan(lap_time_s) OR isinf(lap_time_s) THEN NULL ELSE lap_time_s END AS lap_time_s,
+         regexp_replace({STRIP.format('track_status')}, '\\.0$', '') AS track_status,
+         is_pb, timestamp_utc
+  FROM laps),
+clean AS (
+  SELECT * FROM std
+  WHERE (compound_code IS NULL OR compound_code NOT IN ('TEST_UNKNOWN', 'UNKNOWN', 'PROTOTYPE', 'NAN', ''))
+    AND coalesce(lap_time_s BETWEEN 40 AND 200, false)
+    AND (track_status IS NULL OR track_status IN ('', '1')))"""
+
+ALIAS_LAST_CTE = f"""
+alias_keys AS (
+  SELECT c.circuit_id, c.list_position, lower({STRIP.format('a.alias')}) AS k
+  FROM circuits c, unnest(c.aliases) AS a(alias)),
+alias_last AS (
+  SELECT k, arg_max(circuit_id, list_position) AS circuit_id
+  FROM alias_keys WHERE k <> '' GROUP BY k)"""
+
+WEATHER_ONE_CTE = f"""
+wx_ranked AS (
+  SELECT lower({STRIP.format('circuit_id')}) AS ck, timestamp_utc AS wts, temp_c, humidity_pct,
+         precip_mm, wind_speed_ms, local_hour, weather_main,
+         row_number() OVER (PARTITION BY lower({STRIP.format('circuit_id')}), timestamp_utc
+                            ORDER BY ingested_at IS NOT NULL DESC, ingested_at DESC,
+                                     temp_c DESC NULLS LAST, humidity_pct DESC NULLS LAST,
+                                     precip_mm DESC NULLS LAST, wind_speed_ms DESC NULLS LAST,
+                                     local_hour DESC NULLS LAST, weather_main DESC NULLS LAST) AS rk
+  FROM weather_log WHERE circuit_id IS NOT NULL AND timestamp_utc IS NOT NULL),
+wx AS (SELECT * EXCLUDE (rk) FROM wx_ranked WHERE rk = 1)"""
+
+MAPPED_LAPS_CTE = f"""
+mapped AS (
+  SELECT clean.*, alias_last.circuit_id, lower({STRIP.format('alias_last.circuit_id')}) AS ck,
+         row_number() OVER () AS rid
+  FROM clean JOIN alias_last ON lower({STRIP.format('clean.gp_name')}) = alias_last.k)"""
+
+NEAREST_CTE = """
+cand AS (
+  SELECT m.*, w.wts, w.temp_c, w.humidity_pct, w.precip_mm, w.wind_speed_ms, w.local_hour,
+         w.weather_main, epoch_us(m.timestamp_utc) - epoch_us(w.wts) AS gap_us,
+         row_number() OVER (PARTITION BY m.rid ORDER BY abs(epoch_us(m.timestamp_utc) - epoch_us(w.wts)), w.wts) AS rk
+  FROM mapped m JOIN wx w ON m.ck = w.ck
+   AND w.wts BETWEEN m.timestamp_utc - INTERVAL 90 MINUTE AND m.timestamp_utc + INTERVAL 90 MINUTE),
+nearest AS (SELECT * FROM cand WHERE rk = 1)"""
+
+JOINED_CTE = f"""
+{CLEAN_LAPS_CTE},
+{ALIAS_LAST_CTE},
+{WEATHER_ONE_CTE},
+{MAPPED_LAPS_CTE},
+{NEAREST_CTE},
+joined AS (
+  SELECT year, gp_name, session, circuit_id, driver, team, stint_number, compound_code,
+         tyre_age_laps, lap_number, lap_time_s, track_status, is_pb,
+         timestamp_utc AS timestamp_utc_lap, temp_c, humidity_pct, precip_mm, wind_speed_ms,
+         local_hour, weather_main, gap_us / 1e6 AS weather_time_delta_sec, true AS matched_weather
+  FROM nearest)"""
+
+DECODED_STATUS = """CASE regexp_extract(track_status, '([124567])[^124567]*$', 1)
+    WHEN '1' THEN 'Track clear' WHEN '2' THEN 'Yellow flag' WHEN '4' THEN 'Safety Car'
+    WHEN '5' THEN 'Red flag' WHEN '6' THEN 'VSC deployed' WHEN '7' THEN 'VSC ending'
+    ELSE 'Unknown' END"""
+
+CURATED_CTE = f"""{JOINED_CTE},
+curated AS (
+  SELECT year, gp_name, session, circuit_id, driver, lap_number, compound_code, lap_time_s,
+         track_status, is_pb, timestamp_utc_lap, temp_c, humidity_pct, wind_speed_ms,
+         weather_main, weather_time_delta_sec, {DECODED_STATUS} AS track_status_clean
+  FROM joined
+  WHERE lap_time_s > 10 AND lap_time_s < 200 AND matched_weather
+    AND abs(weather_time_delta_sec) <= 2700)"""
+
+JOIN_LAPS_WEATHER_SQL = f"WITH {JOINED_CTE}\nSELECT * FROM joined"
+
+PACE_BY_COMPOUND_WEATHER_SQL = f"""WITH {JOINED_CTE}
+SELECT compound_code, coalesce(weather_main, 'Unknown') AS condition, count(*) AS n,
+       quantile_cont(lap_time_s, 0.5) AS median, avg(lap_time_s) AS mean,
+       stddev_samp(lap_time_s) AS std, quantile_cont(lap_time_s, 0.1) AS p10,
+       quantile_cont(lap_time_s, 0.9) AS p90
+FROM joined WHERE compound_code IS NOT NULL
+GROUP BY compound_code, coalesce(weather_main, 'Unknown')"""
+
+CURATE_JOINED_CLEAN_SQL = f"WITH {CURATED_CTE}\nSELECT * FROM curated"
+
+CURATE_VALID_LAPS_SQL = f"""WITH {CURATED_CTE}
+SELECT year, gp_name, session, circuit_id, driver, lap_number, compound_code, lap_time_s,
+       temp_c, humidity_pct, wind_speed_ms, weather_main, track_status_clean
+FROM curated
+WHERE track_status_clean = 'Track clear' AND compound_code IN ('SOFT', 'MEDIUM', 'HARD')
+  AND lap_time_s BETWEEN 60 AND 120"""
+
+BEST_LAPS_UNDER_FLAGS_SQL = f"""WITH {CURATED_CTE}
+SELECT year, gp_name, session, driver, lap_number, lap_time_s, track_status, track_status_clean
+FROM curated WHERE is_pb AND track_status_clean IS DISTINCT FROM 'Track clear'"""
+
+STATUS_SNAPSHOTS_SQL = f"""WITH {CURATED_CTE}
+SELECT session, compound_code, track_status_clean, count(*) AS n,
+       quantile_cont(lap_time_s, 0.5) AS median, avg(lap_time_s) AS mean,
+       stddev_samp(lap_time_s) AS std, quantile_cont(lap_time_s, 0.1) AS p10,
+       quantile_cont(lap_time_s, 0.9) AS p90
+FROM curated
+WHERE session IS NOT NULL AND compound_code IS NOT NULL AND track_status_clean IS NOT NULL
+GROUP BY session, compound_code, track_status_clean"""
+
+STATUS_SHARE_BY_SESSION_SQL = f"""WITH {CURATED_CTE},
+counts AS (SELECT session, track_status_clean, count(*) AS count FROM curated
+           WHERE session IS NOT NULL GROUP BY session, track_status_clean)
+SELECT session, track_status_clean, count, sum(count) OVER (PARTITION BY session) AS tot,
+       100.0 * count / sum(count) OVER (PARTITION BY session) AS share_pct
+FROM counts"""
+
+UNMATCHED_BY_CIRCUIT_SQL = f"""WITH {CLEAN_LAPS_CTE},
+{ALIAS_LAST_CTE},
+{WEATHER_ONE_CTE},
+{MAPPED_LAPS_CTE},
+{NEAREST_CTE}
+SELECT m.circuit_id, count(*) AS laps, count(*) - count(n.rid) AS unmatched
+FROM mapped m LEFT JOIN nearest n ON m.rid = n.rid
+GROUP BY m.circuit_id HAVING count(*) - count(n.rid) > 0"""
+
+ASOF_BACKWARD_JOIN_SQL = f"""WITH {CLEAN_LAPS_CTE},
+{ALIAS_LAST_CTE},
+{WEATHER_ONE_CTE},
+{MAPPED_LAPS_CTE},
+latest AS (
+  SELECT m.rid, w.temp_c, w.humidity_pct, epoch_us(m.timestamp_utc) - epoch_us(w.wts) AS gap_us,
+         row_number() OVER (PARTITION BY m.rid ORDER BY w.wts DESC) AS rk
+  FROM mapped m JOIN wx w ON m.ck = w.ck
+   AND w.wts BETWEEN m.timestamp_utc - INTERVAL 90 MINUTE AND m.timestamp_utc)
+SELECT m.year, m.gp_name, m.session, m.circuit_id, m.driver, m.lap_number,
+       m.timestamp_utc AS timestamp_utc_lap, l.temp_c, l.humidity_pct,
+       l.gap_us / 1e6 AS weather_time_delta_sec, l.rid IS NOT NULL AS matched_weather
+FROM mapped m LEFT JOIN (SELECT * FROM latest WHERE rk = 1) l ON m.rid = l.rid"""
+
+ENRICHED_CTE = f"""{JOINED_CTE},
+enriched AS (
+  SELECT j.year, j.gp_name, j.session, j.circuit_id, j.driver, j.lap_number, j.compound_code,
+         j.tyre_age_laps, j.lap_time_s, j.track_status, j.temp_c, j.humidity_pct, j.wind_speed_ms,
+         f.length_km, f.downforce, f.traction, f.tyre_stress, f.asphalt_grip,
+         f.asphalt_abrasion, f.track_evolution
+  FROM joined j LEFT JOIN circuit_features f
+    ON j.year = f.year AND lower({STRIP.format('j.circuit_id')}) = lower({STRIP.format('f.circuit_id')}))"""
+
+ENRICHED_LAPS_SQL = f"WITH {ENRICHED_CTE}\nSELECT * FROM enriched"

@@ -11,6 +11,7 @@ from paddock.operators.clean import clean_laps as clean_laps_op
 from paddock.operators.order import with_global_position
 from paddock.operators.lookup import (attach_circuit_contains, resolve_alias as resolve_alias_op,
                                       resolve_alias_contains as resolve_contains_op)
+from paddock.plans.joined import CLEAN_LAPS_CTE, STRIP
 from paddock.operators.temporal import (rebuild_timestamps as rebuild_op, scheduled_practice,
                                         session_bounds as bounds_op, unpivot_schedule as unpivot_op)
 from paddock.session import prepare_session, work_path
@@ -145,3 +146,83 @@ def session_starts(spark: SparkSession, root: str) -> DataFrame:
     gate = from_sched.limit(1).agg(F.count(F.lit(1)).alias("_have"))
     fallback = from_laps.crossJoin(F.broadcast(gate)).where(F.col("_have") == 0).drop("_have")
     return from_sched.unionByName(fallback)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+
+CLEAN_LAPS_SQL = f"WITH {CLEAN_LAPS_CTE}\nSELECT * FROM clean"
+
+AUDIT_SESSION = ("CASE WHEN regexp_matches({k}, '^(fp ?|p|practice |free practice )[1-3]$') "
+                 "THEN 'FP' || right({k}, 1) ELSE {raw} END")
+SESSION_KEY_TEXT = ("regexp_replace(regexp_replace(regexp_replace(lower(" + STRIP.format("{c}") + "), "
+                    "'[-_]', ' ', 'g'), '\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g')")
+
+SESSION_BOUNDS_SQL = """
+SELECT year, gp_name, session, min(timestamp_utc) AS start_utc, max(timestamp_utc) AS end_utc,
+       min(timestamp_utc) + to_microseconds((epoch_us(max(timestamp_utc)) - epoch_us(min(timestamp_utc))) // 2) AS mid_utc
+FROM laps
+WHERE year IS NOT NULL AND gp_name IS NOT NULL AND session IS NOT NULL AND timestamp_utc IS NOT NULL
+GROUP BY year, gp_name, session"""
+
+NORMALIZE_SESSIONS_SQL = f"""
+WITH s AS (SELECT session, count(*) AS rows FROM laps GROUP BY session),
+k AS (SELECT session, rows, {SESSION_KEY_TEXT.format(c='session')} AS key FROM s)
+SELECT session, {AUDIT_SESSION.format(k='key', raw='session')} AS normalized, rows FROM k"""
+
+DECODE_TRACK_STATUS_SQL = """
+SELECT track_status, CASE regexp_extract(track_status, '([124567])[^124567]*$', 1)
+    WHEN '1' THEN 'Track clear' WHEN '2' THEN 'Yellow flag' WHEN '4' THEN 'Safety Car'
+    WHEN '5' THEN 'Red flag' WHEN '6' THEN 'VSC deployed' WHEN '7' THEN 'VSC ending'
+    ELSE 'Unknown' END AS decoded, count(*) AS rows
+FROM laps GROUP BY track_status"""
+
+VALUE_COUNTS_SQL = """
+SELECT compound_code AS value, count(*) AS count, 100.0 * count(*) / (SELECT count(*) FROM laps) AS pct
+FROM laps GROUP BY compound_code"""
+
+SCHEDULE_SLOTS_CTE = "slots AS (" + "\n  UNION ALL ".join(
+    f"SELECT year, {STRIP.format('EventName')} AS gp_name, Session{i} AS session, {i} AS slot, "
+    f"Session{i}DateUtc AS start_utc FROM schedule" for i in range(1, 6)) + ")"
+
+UNPIVOT_SCHEDULE_SQL = f"""
+WITH {SCHEDULE_SLOTS_CTE}
+SELECT DISTINCT year, gp_name, session,
+       CASE WHEN regexp_matches(lower(session), 'practice [1-3]')
+            THEN 'FP' || regexp_extract(lower(session), 'practice ([1-3])', 1) ELSE session END AS label_std,
+       slot, start_utc
+FROM slots WHERE session IS NOT NULL"""
+
+PRACTICE_CTE = f"""{SCHEDULE_SLOTS_CTE},
+practice AS (
+  SELECT year, gp_name, 'FP' || regexp_extract(lower(session), 'practice ([1-3])', 1) AS session,
+         min(start_utc) AS start_utc
+  FROM slots WHERE session IS NOT NULL AND regexp_matches(lower(session), 'practice [1-3]')
+  GROUP BY ALL)"""
+
+MISSING_SESSIONS_SQL = f"""
+WITH {PRACTICE_CTE},
+have AS (SELECT DISTINCT year, lower({STRIP.format('gp_name')}) AS g,
+                {AUDIT_SESSION.format(k=SESSION_KEY_TEXT.format(c='session'), raw='session')} AS s
+         FROM laps)
+SELECT p.year, p.gp_name, p.session, p.start_utc FROM practice p
+WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.year = p.year AND h.g = lower(p.gp_name) AND h.s = p.session)"""
+
+ALIAS_KEYS_CTE = f"""
+alias_keys AS (
+  SELECT c.circuit_id, c.list_position, lower({STRIP.format('a.alias')}) AS k
+  FROM circuits c, unnest(c.aliases) AS a(alias))"""
+
+RESOLVE_ALIAS_SQL = f"""
+WITH {ALIAS_KEYS_CTE},
+best AS (SELECT k, arg_max(circuit_id, list_position) AS circuit_id FROM alias_keys WHERE k <> '' GROUP BY k),
+names AS (SELECT DISTINCT gp_name FROM laps WHERE gp_name IS NOT NULL)
+SELECT n.gp_name, b.circuit_id FROM names n LEFT JOIN best b ON lower({STRIP.format('n.gp_name')}) = b.k"""
+
+RESOLVE_ALIAS_CONTAINS_SQL = f"""
+WITH {ALIAS_KEYS_CTE},
+names AS (SELECT DISTINCT {STRIP.format('EventName')} AS gp_name FROM schedule),
+hits AS (SELECT n.gp_name, arg_min(a.circuit_id, a.list_position) AS circuit_id
+         FROM names n JOIN alias_keys a
+           ON a.k <> '' AND (contains(lower(n.gp_name), a.k) OR contains(a.k, lower(n.gp_name)))
+         GROUP BY n.gp_name)
+SELECT n.gp_name, h.circuit_id FROM names n LEFT JOIN hits h ON n.gp_name = h.gp_name"""

@@ -128,3 +128,23 @@ def current_payload_rows(spark: SparkSession, root: str) -> DataFrame:
     """One reading per landed current-conditions payload."""
     prepare_session(spark)
     return landed.current_payload_rows(read_table(spark, root, "weather_payloads")).drop("anchor_utc")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+
+FILL_KEY_FROM_SIBLINGS_SQL = """
+WITH c AS (
+  SELECT timestamp_utc, count(DISTINCT circuit_id) AS n, min(circuit_id) AS only
+  FROM weather_log WHERE circuit_id IS NOT NULL AND timestamp_utc IS NOT NULL GROUP BY timestamp_utc)
+SELECT w.timestamp_utc, w.ingested_at, w.circuit_id,
+       CASE WHEN w.circuit_id IS NULL AND w.timestamp_utc IS NOT NULL
+            THEN CASE WHEN c.n = 1 THEN c.only END ELSE w.circuit_id END AS filled,
+       coalesce(w.circuit_id IS NULL AND w.timestamp_utc IS NOT NULL AND c.n > 1, false) AS ambiguous
+FROM weather_log w LEFT JOIN c ON w.timestamp_utc = c.timestamp_utc"""
+
+MALFORMED_LINES_SQL = """
+SELECT path, line_number, fields, "left"(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), 200) AS preview
+FROM (SELECT path, line_number, line,
+             CAST(length(line) - length(replace(line, ',', '')) + 1 AS INTEGER) AS fields
+      FROM csv_lines WHERE suffix(path, 'laps.csv'))
+WHERE fields <> 14"""
