@@ -316,3 +316,69 @@ SELECT 'weather_log', count(*),
        count_if(circuit_id IS NULL OR timestamp_utc IS NULL OR {STRIP.format('circuit_id')} = ''),
        min(timestamp_utc), max(timestamp_utc), count(DISTINCT year(timestamp_utc)), NULL
 FROM weather_log"""
+
+ALIAS_KEYS_CTE = f"""
+alias_keys AS (
+  SELECT c.circuit_id, c.list_position, lower({STRIP.format('a.alias')}) AS k
+  FROM circuits c, unnest(c.aliases) AS a(alias))"""
+
+SESSION_JOINABILITY_SQL = f"""
+WITH {ALIAS_KEYS_CTE},
+stamps AS (SELECT DISTINCT year, gp_name, session, timestamp_utc FROM laps WHERE timestamp_utc IS NOT NULL),
+names AS (SELECT DISTINCT gp_name FROM stamps WHERE gp_name IS NOT NULL),
+hits AS (SELECT n.gp_name, arg_min(a.circuit_id, a.list_position) AS circuit_id
+         FROM names n JOIN alias_keys a ON a.k <> ''
+          AND (contains(lower({STRIP.format('n.gp_name')}), a.k) OR contains(a.k, lower({STRIP.format('n.gp_name')})))
+         GROUP BY n.gp_name),
+keyed AS (SELECT s.timestamp_utc, lower({STRIP.format('h.circuit_id')}) AS ck
+          FROM stamps s LEFT JOIN hits h ON s.gp_name = h.gp_name),
+marked AS (SELECT EXISTS (SELECT 1 FROM weather_log w
+                          WHERE lower({STRIP.format('w.circuit_id')}) = keyed.ck
+                            AND w.timestamp_utc BETWEEN keyed.timestamp_utc - INTERVAL 60 MINUTE
+                                                    AND keyed.timestamp_utc + INTERVAL 60 MINUTE) AS hit
+           FROM keyed)
+SELECT CASE WHEN (SELECT count(*) FROM weather_log) > 0 THEN count(*) ELSE 0 END::BIGINT AS checked,
+       CASE WHEN (SELECT count(*) FROM weather_log) > 0 AND count(*) > 0
+            THEN count_if(hit) / count(*) ELSE 0.0 END AS rate
+FROM marked"""
+
+PENDING_WINDOWS_SQL = f"""
+WITH {ALIAS_KEYS_CTE},
+slots AS (""" + "\n  UNION ALL ".join(
+    f"SELECT year, {STRIP.format('EventName')} AS gp_name, Session{i} AS session, Session{i}DateUtc AS start_utc FROM schedule"
+    for i in range(1, 6)) + f"""),
+practice AS (
+  SELECT year, gp_name, 'FP' || regexp_extract(lower(session), 'practice ([1-3])', 1) AS session,
+         min(start_utc) AS start_utc
+  FROM slots WHERE session IS NOT NULL AND regexp_matches(lower(session), 'practice [1-3]')
+  GROUP BY ALL),
+hits AS (SELECT p.gp_name, arg_min(a.circuit_id, a.list_position) AS circuit_id
+         FROM (SELECT DISTINCT gp_name FROM practice) p JOIN alias_keys a ON a.k <> ''
+          AND (contains(lower(p.gp_name), a.k) OR contains(a.k, lower(p.gp_name)))
+         GROUP BY p.gp_name),
+win AS (SELECT p.year, p.gp_name, p.session, h.circuit_id, p.start_utc,
+               p.start_utc - INTERVAL 2 HOUR AS window_start, p.start_utc + INTERVAL 1 HOUR AS window_end
+        FROM practice p JOIN hits h ON p.gp_name = h.gp_name
+        WHERE p.start_utc IS NOT NULL AND h.circuit_id IS NOT NULL)
+SELECT year, gp_name, session, circuit_id, start_utc, window_start, window_end,
+       CAST(timezone('UTC', window_start) AS DATE) AS start_date,
+       CAST(timezone('UTC', window_end) AS DATE) AS end_date
+FROM win
+WHERE NOT EXISTS (SELECT 1 FROM weather_log w
+                  WHERE lower({STRIP.format('w.circuit_id')}) = lower({STRIP.format('win.circuit_id')})
+                    AND w.timestamp_utc BETWEEN win.window_start AND win.window_end)"""
+
+RANGE_ANOMALIES_SQL = """
+WITH lap AS (SELECT lap_time_s AS v FROM laps
+             WHERE lap_time_s IS NOT NULL AND NOT isnan(lap_time_s) AND NOT isinf(lap_time_s)
+               AND (lap_time_s < 30 OR lap_time_s > 200)),
+hum AS (SELECT humidity_pct AS v FROM weather_log
+        WHERE humidity_pct IS NOT NULL AND NOT isnan(humidity_pct) AND NOT isinf(humidity_pct)
+          AND (humidity_pct < 0 OR humidity_pct > 100))
+SELECT 'lap_time' AS rule, (SELECT count(*) FROM lap) AS count, CAST(rk AS INTEGER) AS rank, v AS value
+FROM (SELECT v, row_number() OVER (ORDER BY v) AS rk FROM lap) WHERE rk <= 5
+UNION ALL SELECT 'lap_time', 0, NULL, NULL WHERE (SELECT count(*) FROM lap) = 0
+UNION ALL
+SELECT 'humidity', (SELECT count(*) FROM hum), CAST(rk AS INTEGER), v
+FROM (SELECT v, row_number() OVER (ORDER BY v) AS rk FROM hum) WHERE rk <= 5
+UNION ALL SELECT 'humidity', 0, NULL, NULL WHERE (SELECT count(*) FROM hum) = 0"""

@@ -148,3 +148,23 @@ FROM (SELECT path, line_number, line,
              CAST(length(line) - length(replace(line, ',', '')) + 1 AS INTEGER) AS fields
       FROM csv_lines WHERE suffix(path, 'laps.csv'))
 WHERE fields <> 14"""
+
+ADD_LOCAL_TIME_SQL = """
+WITH zones AS (
+  SELECT lower(regexp_replace(c.circuit_id, '^\\s+|\\s+$', '', 'g')) AS ck, max(z.name) AS zone
+  FROM circuits c LEFT JOIN pg_timezone_names() z
+    ON regexp_replace(c.timezone, '^\\s+|\\s+$', '', 'g') = z.name
+  GROUP BY 1),
+loc AS (
+  SELECT w.circuit_id, w.timestamp_utc, w.ingested_at, z.zone,
+         CASE WHEN z.zone IS NOT NULL THEN timezone(z.zone, w.timestamp_utc) END AS local_ts
+  FROM weather_log w LEFT JOIN zones z ON lower(regexp_replace(w.circuit_id, '^\\s+|\\s+$', '', 'g')) = z.ck
+  WHERE w.circuit_id IS NOT NULL AND w.timestamp_utc IS NOT NULL),
+off AS (SELECT *, CAST(epoch(local_ts) - epoch(timestamp_utc) AS BIGINT) AS o FROM loc)
+SELECT circuit_id, timestamp_utc, ingested_at,
+       CASE WHEN local_ts IS NOT NULL THEN strftime(local_ts, '%Y-%m-%dT%H:%M:%S')
+            || CASE WHEN o < 0 THEN '-' ELSE '+' END
+            || lpad(CAST(abs(o) // 3600 AS VARCHAR), 2, '0') || ':'
+            || lpad(CAST((abs(o) % 3600) // 60 AS VARCHAR), 2, '0') END AS local_time,
+       CAST(hour(local_ts) AS INTEGER) AS local_hour
+FROM off"""

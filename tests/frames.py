@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).value
     if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         if ts is pd.NaT:

@@ -39,6 +39,10 @@ CASES = {
     "table_profile": (audit.table_profile, audit.TABLE_PROFILE_SQL),
     "fill_key_from_siblings": (weather.fill_key_from_siblings, weather.FILL_KEY_FROM_SIBLINGS_SQL),
     "malformed_lines": (weather.malformed_lines, weather.MALFORMED_LINES_SQL),
+    "add_local_time": (weather.add_local_time, weather.ADD_LOCAL_TIME_SQL),
+    "session_joinability": (audit.session_joinability, audit.SESSION_JOINABILITY_SQL),
+    "pending_windows": (audit.pending_windows, audit.PENDING_WINDOWS_SQL),
+    "range_anomalies": (audit.range_anomalies, audit.RANGE_ANOMALIES_SQL),
 }
 
 
