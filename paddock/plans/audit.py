@@ -382,3 +382,52 @@ UNION ALL
 SELECT 'humidity', (SELECT count(*) FROM hum), CAST(rk AS INTEGER), v
 FROM (SELECT v, row_number() OVER (ORDER BY v) AS rk FROM hum) WHERE rk <= 5
 UNION ALL SELECT 'humidity', 0, NULL, NULL WHERE (SELECT count(*) FROM hum) = 0"""
+
+AUDIT_SESSION_TEXT = (
+    "CASE WHEN regexp_matches(k, '^(fp ?|p|practice |free practice )[1-3]$') THEN 'FP' || right(k, 1) "
+    "ELSE session END")
+
+ALIGNMENT_AUDIT_SQL = f"""
+WITH {ALIAS_KEYS_CTE},
+alias_last AS (SELECT k, arg_max(circuit_id, list_position) AS circuit_id FROM alias_keys WHERE k <> '' GROUP BY k),
+keyed AS (
+  SELECT year, gp_name, session, timestamp_utc,
+         regexp_replace(regexp_replace(regexp_replace(lower({STRIP.format('session')}), '[-_]', ' ', 'g'),
+                        '\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g') AS k
+  FROM laps WHERE year IS NOT NULL AND gp_name IS NOT NULL),
+sessions AS (
+  SELECT year, gp_name, {AUDIT_SESSION_TEXT} AS session, min(timestamp_utc) AS s, max(timestamp_utc) AS e
+  FROM keyed GROUP BY ALL HAVING {AUDIT_SESSION_TEXT} IN ('FP1', 'FP2', 'FP3')),
+mapped AS (
+  SELECT s.*, a.circuit_id, lower({STRIP.format('a.circuit_id')}) AS ck
+  FROM sessions s LEFT JOIN alias_last a ON lower({STRIP.format('s.gp_name')}) = a.k),
+wx AS (SELECT lower({STRIP.format('circuit_id')}) AS ck, timestamp_utc AS ts FROM weather_log
+       WHERE circuit_id IS NOT NULL AND timestamp_utc IS NOT NULL),
+span AS (SELECT ck, min(ts) AS mn, max(ts) AS mx FROM wx GROUP BY ck),
+near_s AS (
+  SELECT * FROM (
+    SELECT m.year, m.gp_name, m.session, w.ts,
+           row_number() OVER (PARTITION BY m.year, m.gp_name, m.session
+                              ORDER BY abs(epoch_us(w.ts) - epoch_us(m.s)), w.ts) AS rk
+    FROM mapped m JOIN wx w ON m.ck = w.ck WHERE m.s IS NOT NULL) WHERE rk = 1),
+near_e AS (
+  SELECT * FROM (
+    SELECT m.year, m.gp_name, m.session, w.ts,
+           row_number() OVER (PARTITION BY m.year, m.gp_name, m.session
+                              ORDER BY abs(epoch_us(w.ts) - epoch_us(m.e)), w.ts) AS rk
+    FROM mapped m JOIN wx w ON m.ck = w.ck WHERE m.e IS NOT NULL) WHERE rk = 1),
+joined AS (
+  SELECT m.*, sp.mn, sp.mx, ns.ts AS ns_ts, ne.ts AS ne_ts,
+         abs(epoch_us(m.s) - epoch_us(ns.ts)) / 1e6 AS gs, abs(epoch_us(m.e) - epoch_us(ne.ts)) / 1e6 AS ge
+  FROM mapped m LEFT JOIN span sp ON m.ck = sp.ck
+  LEFT JOIN near_s ns ON m.year = ns.year AND m.gp_name = ns.gp_name AND m.session = ns.session
+  LEFT JOIN near_e ne ON m.year = ne.year AND m.gp_name = ne.gp_name AND m.session = ne.session)
+SELECT concat_ws('|', CAST(year AS VARCHAR), gp_name, session) AS event_key, year, gp_name, session,
+       circuit_id, s AS session_start_utc, e AS session_end_utc, mn AS wx_min_utc, mx AS wx_max_utc,
+       ns_ts AS nearest_wx_at_start_utc, CAST(floor(gs) AS BIGINT) AS delta_start_sec,
+       ne_ts AS nearest_wx_at_end_utc, CAST(floor(ge) AS BIGINT) AS delta_end_sec,
+       coalesce(mn <= e AND mx >= s, false) AS has_overlap,
+       coalesce(gs <= 2700, false) AS ok_start, coalesce(ge <= 2700, false) AS ok_end,
+       coalesce(mn <= e AND mx >= s, false) AND coalesce(gs <= 2700, false) AND coalesce(ge <= 2700, false)
+         AS passes_all_checks
+FROM joined"""

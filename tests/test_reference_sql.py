@@ -43,6 +43,7 @@ CASES = {
     "session_joinability": (audit.session_joinability, audit.SESSION_JOINABILITY_SQL),
     "pending_windows": (audit.pending_windows, audit.PENDING_WINDOWS_SQL),
     "range_anomalies": (audit.range_anomalies, audit.RANGE_ANOMALIES_SQL),
+    "alignment_audit": (audit.alignment_audit, audit.ALIGNMENT_AUDIT_SQL),
 }
 
 
