@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.frames import stored
 
-BROADCAST_ROWS = 4_000_000
+BROADCAST_ITEMS = 4_000_000
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -35,6 +35,10 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         before = now
 
 
-def join_ids(rows: DataFrame, ids: DataFrame, on: str, how: str) -> DataFrame:
-    """``rows`` joined with the stored table ``ids``; only where that is large are the rows shuffled."""
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, on, how)
+def join_ids(rows: DataFrame, ids: DataFrame, on: str, how: str, items: Column | None = None) -> DataFrame:
+    """``rows`` joined with the stored table ``ids``; the rows are shuffled only where that is large.
+
+    ``items`` is how many values a row of ``ids`` holds, if it has a list.
+    """
+    small = (ids.agg(F.sum(F.lit(1) if items is None else items)).first()[0] or 0) <= BROADCAST_ITEMS
+    return rows.join(F.broadcast(ids) if small else ids, on, how)

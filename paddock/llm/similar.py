@@ -225,7 +225,7 @@ def group_similar(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Da
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))],
                                                      names=["key", "node"])
 
-    filed = texts.select("text").mapInArrow(file_parts, "key long, node long")
+    filed = stored(spark, texts.select("text").mapInArrow(file_parts, "key long, node long"), "text-parts")
     least = filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key", "a")
     # Parts of one text alone, by far the most, are gone before anything is joined.
     shared = stored(spark, filed.join(least, "key").select("a", F.col("node").alias("b")).where("a <> b").distinct(), "shared-parts")
