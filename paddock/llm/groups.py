@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.frames import stored
 
-BROADCAST_ITEMS = 4_000_000
+BROADCAST_ITEMS = 1_000_000
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Passages that occur more than once anywhere in a corpus, down to single bytes.
 
 Of every 200-byte string one position is picked by its content alone: where the
-hash of the following 40 bytes is smallest.  Strings that follow each other
-mostly pick the same position, so a text falls into runs of about 80 strings,
+hash of the following 80 bytes is smallest.  Strings that follow each other
+mostly pick the same position, so a text falls into runs of about 60 strings,
 and equal strings always pick equal positions.  Hence:
 
-* a run whose picked 40 bytes occur nowhere else holds no repeated string;
+* a run whose picked 80 bytes occur nowhere else holds no repeated string;
 * a run that occurs again as a whole holds nothing but repeated strings;
 * only the strings of the runs that remain, at the edges of repeated passages,
   are compared one by one.
@@ -28,7 +28,7 @@ from paddock.llm.similar import mixed
 from paddock.sources.tables import read_table
 
 LENGTH = 200
-PICK = 40
+PICK = 80
 PIECE = 1 << 19  # bytes of a text that are looked at together
 
 _random = np.random.default_rng(20240301)
@@ -122,9 +122,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     found = stored(spark, source.where(F.length("text") >= LENGTH).select("row", "text").mapInArrow(
         find, "row long, first long, last long, gram long, name long"), "text-runs")
-    grams = (found.groupBy("gram").agg(F.count("*").alias("n"), F.min("name").alias("low"), F.max("name").alias("high"))
-             .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = stored(spark, found.join(grams, "gram"), "shared-runs")
+    grams = stored(spark, found.groupBy("gram").agg(F.count("*").alias("n"), F.min("name").alias("low"), F.max("name").alias("high"))
+             .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed")), "shared-picks")
+    shared = stored(spark, join_ids(found, grams, "gram", "inner"), "shared-runs")
     names = (shared.where("mixed").groupBy("gram", "name")
              .agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
     names = stored(spark, names, "run-names")
@@ -143,10 +143,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     single = stored(spark, join_ids(source.select("row", "text"), lists, "row", "inner", F.size("runs")).select("row", "text", "runs")
                     .mapInArrow(split, "row long, at long, hash long"), "edge-strings")
-    twice = single.groupBy("hash").count().where("count > 1").select("hash")
+    twice = stored(spark, single.groupBy("hash").count().where("count > 1").select("hash"), "repeated-strings")
     whole = shared.join(names.where("n > 1").select("gram", "name", F.lit(True).alias("again")), ["gram", "name"], "left").where("again or not mixed")
     spans = (whole.select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("stop"))
-             .union(single.join(twice, "hash").select("row", "at", F.col("at") + LENGTH)))
+             .union(join_ids(single, twice, "hash", "inner").select("row", "at", F.col("at") + LENGTH)))
     spans = stored(spark, spans.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeated-spans")
 
     schema = docs.select("doc_id").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
