@@ -1,9 +1,11 @@
 """Positions and running totals in a global sort order, computed in parallel.
 
 A window with ``orderBy`` and no ``partitionBy`` runs in a single task.
-Instead, the rows are range-partitioned by a sort; each partition computes
-its local positions or running sums, and a table of one total per
-partition (as many rows as partitions) supplies each partition's offset.
+Instead, the rows are range-partitioned by a sort and written with the number
+of their partition; each partition computes its local positions or running
+sums, and a table of one total per partition (as many rows as partitions)
+supplies each partition's offset.  Both start from the written rows, since a
+sort that is run twice may cut its partitions differently.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import work_path
+
 
 def _offsets(local: DataFrame, measure: Column) -> DataFrame:
     totals = local.groupBy("_pid").agg(F.sum(measure).alias("_n"))
@@ -18,9 +22,15 @@ def _offsets(local: DataFrame, measure: Column) -> DataFrame:
     return totals.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
 
 
+def _sorted_parts(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    path = work_path(df.sparkSession, "sorted")
+    df.sort(*order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_global_position(df: DataFrame, order: list[Column], out: str) -> DataFrame:
     """1-based position of each row in a total sort by ``order``."""
-    sorted_df = df.sort(*order).withColumn("_pid", F.spark_partition_id())
+    sorted_df = _sorted_parts(df, order)
     w = Window.partitionBy("_pid").orderBy(*order)
     local = sorted_df.withColumn("_local", F.row_number().over(w))
     offsets = _offsets(local, F.lit(1))
@@ -34,7 +44,7 @@ def running_total(df: DataFrame, order_col: str, value_col: str, out: str) -> Da
 
     ``order_col`` must be unique per row, as after a group-by on it.
     """
-    sorted_df = df.sort(order_col).withColumn("_pid", F.spark_partition_id())
+    sorted_df = _sorted_parts(df, [order_col])
     w = (Window.partitionBy("_pid").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sorted_df.withColumn("_local", F.sum(value_col).over(w))

@@ -136,14 +136,14 @@ def silhouette_estimate(spark: SparkSession, root: str) -> DataFrame:
     return s.agg(F.count(F.lit(1)).alias("sampled"), F.avg("silhouette").alias("silhouette"))
 
 
-def k_sweep(spark: SparkSession, root: str, ks: range = range(2, 9)) -> DataFrame:
-    """Inertia and exact silhouette of one k-means run per k."""
+def k_sweep(spark: SparkSession, root: str, ks: range = range(2, 9), restarts: int = 12) -> DataFrame:
+    """Inertia and exact silhouette of the best of ``restarts`` k-means runs per k."""
     prepare_session(spark)
     shared_dir(spark)
     scores = scored_laps(spark, root).select(*LAP_ID, *PC_COLS).checkpoint()
     out = []
     for k in ks:
-        labelled, inertia = M.kmeans_labels(scores, PC_COLS, k, restarts=1, seed=SEED)
+        labelled, inertia = M.kmeans_labels(scores, PC_COLS, k, restarts=restarts, seed=SEED)
         labelled = labelled.withColumn("_pid", F.monotonically_increasing_id()).checkpoint()
         s = M.silhouette_scores(labelled, labelled, PC_COLS, "cluster").agg(F.avg("silhouette")).first()[0]
         out.append((k, inertia, None if s is None else float(s)))

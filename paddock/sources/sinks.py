@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -76,8 +77,14 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, stored: DataFrame, ke
 
 
 def read_appended(spark: SparkSession, target: str, schema) -> DataFrame:
-    """All batches appended under ``target`` so far (empty if none)."""
+    """All batches appended under ``target`` so far (empty if none).
+
+    Only a missing path counts as nothing stored; any other failure is raised,
+    since the next append would otherwise repeat rows.
+    """
     try:
         return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/batch=*")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
