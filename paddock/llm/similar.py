@@ -226,9 +226,10 @@ def group_similar(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Da
                                                      names=["key", "node"])
 
     filed = stored(spark, texts.select("text").mapInArrow(file_parts, "key long, node long"), "text-parts")
-    least = filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key", "a")
+    least = stored(spark, filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+                   .where("a <> b").select("key", "a"), "shared-keys")
     # Parts of one text alone, by far the most, are gone before anything is joined.
-    shared = stored(spark, filed.join(least, "key").select("a", F.col("node").alias("b")).where("a <> b").distinct(), "shared-parts")
+    shared = stored(spark, join_ids(filed, least, "key", "inner").select("a", F.col("node").alias("b")).where("a <> b").distinct(), "shared-parts")
     near = components(spark, shared)
 
     copies = sized.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
