@@ -16,6 +16,7 @@ from collections.abc import Iterable
 from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,9 +187,14 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """
     pieces = read_pieces(model)
 
+    def encoded(text: str | None) -> np.ndarray:
+        ids = codec(pieces).round_trip(text or "")[0]
+        # Arrays of numbers, since a batch of texts as lists would take ten times the memory.
+        return np.fromstring(ids, dtype=np.int32, sep=",") if ids else np.empty(0, dtype=np.int32)
+
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: codec(pieces).encode(t or ""))
+        return texts.map(encoded)
 
     return docs.withColumn("token_ids", ids("text"))
 
