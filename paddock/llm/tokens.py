@@ -60,8 +60,8 @@ class PieceCodec:
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
         self.cut = re.compile(self._parts())
         self.names = {p: str(i) for p, i in self.ids.items()}
-        self.parts = Memo(self._encode)
-        self.words = Memo(self._word)
+        self.parts = Memo(self._encode, 200_000)
+        self.words = Memo(self._word, 80_000)
 
     def _parts(self) -> str:
         """A pattern that cuts a text where no piece can reach across, so that each part is encoded by itself.
