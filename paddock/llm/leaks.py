@@ -118,11 +118,12 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
         def run(batches, ids=ids, texts=texts):
             from pyspark.sql.pandas.types import to_arrow_schema
 
+            f = finder(texts)
             for batch in batches:
                 for part in slices(batch):
                     rows = [(doc, ids[number], edits, start, end)
                             for doc, text in zip(part.column(0).to_pylist(), part.column(1))
-                            for number, edits, start, end in finder(texts).find(text.as_py())]
+                            for number, edits, start, end in f.find(text.as_py())]
                     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
 
         found = found.union(source.mapInArrow(run, schema))
@@ -132,7 +133,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
 def _free_of(items: tuple[str, ...]):
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: next(finder(items).find((t or "").encode()), None) is None).astype(bool)
+        f = finder(items)
+        return texts.map(lambda t: next(f.find((t or "").encode()), None) is None).astype(bool)
 
     return clean
 

@@ -12,21 +12,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from paddock.llm.frames import map_texts
+from paddock.llm.frames import map_texts, slices
 from paddock.llm.memo import Memo
 from paddock.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
 BLOCK = 4096  # characters whose matches are held at a time
+NO_IDS = np.empty(0, dtype=np.int32)
 
 
 def read_pieces(model: str) -> tuple[tuple[str, float, str], ...]:
@@ -186,17 +187,21 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     and null keys need no care; a column named token_ids is replaced.
     """
     pieces = read_pieces(model)
+    docs = docs.drop("token_ids")
+    at = docs.columns.index("text")
+    schema = StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))])
 
-    def encoded(text: str | None) -> np.ndarray:
-        ids = codec(pieces).round_trip(text or "")[0]
-        # Arrays of numbers, since a batch of texts as lists would take ten times the memory.
-        return np.fromstring(ids, dtype=np.int32, sep=",") if ids else np.empty(0, dtype=np.int32)
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(encoded)
-
-    return docs.withColumn("token_ids", ids("text"))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        c = codec(pieces)
+        for batch in batches:
+            for part in slices(batch, 100):  # ids are held as numbers, and for few texts at a time
+                texts = (c.round_trip(t.as_py() or "")[0] for t in part.column(at))
+                ids = [np.fromstring(t, dtype=np.int32, sep=",") if t else NO_IDS for t in texts]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([NO_IDS, *ids])))
+                yield pa.RecordBatch.from_arrays([*part.columns, column], names=schema.names)
+
+    return docs.mapInArrow(encoded, schema)
 
 
 def digest_tokens(docs: DataFrame, model: str) -> DataFrame:
