@@ -7,11 +7,12 @@ of residual / (6 * median absolute residual).
 
 Rows with the same x share the tricube weight, so each pass first reduces
 the rows to one line per distinct x holding sums of the robustness weight
-and of weight times y.  Those per-x sums are what the local fits read.
-They are bounded by the value resolution of x, not by the row count, and
-their size is checked before they are broadcast to the tasks that fit the
-evaluation points.  Residuals, their median and the robustness weights are
-computed over all rows by Spark.
+and of weight times y.  Those sums are what the local fits read.  The exact
+curve needs a line for every distinct x, and its size is checked before it is
+broadcast.  On a grid, x is rounded to one of ``PLACES`` evenly spaced places
+for the weighting, so the sums have a fixed size for any number of distinct x.
+Residuals, their median and the robustness weights are computed over all
+rows by Spark.
 """
 
 from __future__ import annotations
@@ -22,15 +23,19 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.order import exact_median
+
 # The fitting functions run inside Python workers, which need not have
 # this package installed; ship them by value with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest per-x summary shipped to the fitting tasks (rows of 3 doubles).
+# Largest summary of the exact curve shipped to the fitting tasks (rows of 4 doubles).
 MAX_DISTINCT_X = 2_000_000
+# Places to which x is rounded for the weighting when fitting on a grid.
+PLACES = 10_000
 
 
 def _local_fits(x0: np.ndarray, xs: np.ndarray, cnt: np.ndarray, s0: np.ndarray,
@@ -67,15 +72,14 @@ def _local_fits(x0: np.ndarray, xs: np.ndarray, cnt: np.ndarray, s0: np.ndarray,
     return out
 
 
-def _summary(rows: DataFrame, weight: str | None) -> pd.DataFrame:
-    """Per distinct x: row count, sum of weights, sum of weight * y."""
-    w = F.col(weight) if weight else F.lit(1.0)
-    agg = (rows.groupBy("_x")
-           .agg(F.count(F.lit(1)).alias("cnt"), F.sum(w).alias("s0"), F.sum(w * F.col("_y")).alias("s1")))
-    n = agg.count()
-    if n > MAX_DISTINCT_X:
-        raise ValueError(f"{n} distinct x values exceed {MAX_DISTINCT_X}; fit on a grid instead")
-    return agg.toPandas().sort_values("_x").reset_index(drop=True)
+def _summary(rows: DataFrame, place: Column) -> pd.DataFrame:
+    """Per place on the x axis: row count, sum of weights, sum of weight * y."""
+    agg = (rows.groupBy(place.alias("_x"))
+           .agg(F.count(F.lit(1)).alias("cnt"), F.sum("_w").alias("s0"), F.sum(F.col("_w") * F.col("_y")).alias("s1")))
+    found = agg.limit(MAX_DISTINCT_X + 1).toPandas()
+    if len(found) > MAX_DISTINCT_X:
+        raise ValueError(f"over {MAX_DISTINCT_X} distinct x values; fit on a grid instead")
+    return found.sort_values("_x").reset_index(drop=True)
 
 
 def _fit_points(spark, points: DataFrame, summary: pd.DataFrame, r: int) -> DataFrame:
@@ -93,17 +97,15 @@ def _fit_points(spark, points: DataFrame, summary: pd.DataFrame, r: int) -> Data
     return points.mapInPandas(fit, "_x0 double, _fit double")
 
 
-def _interpolate(fits: pd.DataFrame, x: DataFrame) -> DataFrame:
-    """Linear interpolation of a small fitted grid at every ``_x``."""
-    grid_x = fits["_x0"].to_numpy(float)
-    grid_y = fits["_fit"].to_numpy(float)
-
-    def interp(batches):
-        for b in batches:
-            v = b["_x"].to_numpy(float)
-            yield pd.DataFrame({"_x": v, "_fit": np.interp(v, grid_x, grid_y)})
-
-    return x.mapInPandas(interp, "_x double, _fit double")
+def _interpolated(fits: pd.DataFrame) -> Column:
+    """Linear interpolation at ``_x`` between fits at evenly spaced points."""
+    xs, ys = fits["_x0"].tolist(), fits["_fit"].tolist()
+    if xs[0] == xs[-1]:
+        return F.lit(ys[0])
+    place = (F.col("_x") - xs[0]) / ((xs[-1] - xs[0]) / (len(xs) - 1))
+    left = F.greatest(F.least(F.floor(place), F.lit(len(xs) - 2)), F.lit(0)).cast("int")
+    values = F.array(*map(F.lit, ys))
+    return F.get(values, left) + (F.get(values, left + 1) - F.get(values, left)) * (place - left)
 
 
 def lowess(df: DataFrame, x: str, y: str, frac: float = 2.0 / 3.0, iterations: int = 3,
@@ -125,29 +127,34 @@ def lowess(df: DataFrame, x: str, y: str, frac: float = 2.0 / 3.0, iterations: i
         rows.unpersist()
         return spark.createDataFrame([], "x double, fitted double")
     r = max(1, min(n, math.ceil(frac * n - 1e-9)))
+    place = F.col("_x")
     if grid:
         lo, hi = rows.agg(F.min("_x"), F.max("_x")).first()
         eval_points = spark.createDataFrame(
             [(float(v),) for v in np.linspace(lo, hi, grid)], "_x0 double")
+        if lo < hi:
+            step = (hi - lo) / PLACES
+            place = lo + F.round((place - lo) / step) * step
     else:
         eval_points = distinct_x.select(F.col("_x").alias("_x0"))
-    weighted = rows.withColumn("_w", F.lit(1.0))
-    fitted = None
+    weighted, held = rows.withColumn("_w", F.lit(1.0)), []
     for it in range(iterations + 1):
-        summary = _summary(weighted, "_w")
-        fits = _fit_points(spark, eval_points, summary, r)
+        fits = _fit_points(spark, eval_points, _summary(weighted, place), r)
         if grid:
-            fitted = _interpolate(fits.toPandas().sort_values("_x0"), distinct_x)
+            curve = _interpolated(fits.toPandas().sort_values("_x0"))
+            fitted, at_rows = distinct_x.withColumn("_fit", curve), rows.withColumn("_fit", curve)
         else:
             fitted = fits.withColumnRenamed("_x0", "_x")
+            at_rows = rows.join(fitted, "_x")
         if it == iterations:
             break
-        resid = rows.join(fitted, "_x").withColumn("_e", F.abs(F.col("_y") - F.col("_fit")))
-        mad = resid.agg(F.median("_e")).first()[0]
-        if mad is None or mad <= 0:
+        resid = at_rows.select("_x", "_y", F.abs(F.col("_y") - F.col("_fit")).alias("_e")).persist()
+        held.append(resid)
+        mad = exact_median(resid, "_e")
+        if not mad:
             break
-        c = 6.0 * float(mad)
-        u = F.col("_e") / F.lit(c)
+        u = F.col("_e") / F.lit(6.0 * mad)
         weighted = resid.withColumn("_w", F.when(u < 1.0, F.pow(1.0 - u * u, 2)).otherwise(F.lit(0.0)))
-    rows.unpersist()
+    for df in (rows, *held):
+        df.unpersist()
     return fitted.select(F.col("_x").alias("x"), F.col("_fit").alias("fitted"))

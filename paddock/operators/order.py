@@ -1,4 +1,4 @@
-"""Positions and running totals in a global sort order, computed in parallel.
+"""Positions, running totals and medians over a global order, computed in parallel.
 
 A window with ``orderBy`` and no ``partitionBy`` runs in a single task.
 Instead, the rows are range-partitioned by a sort and written with the number
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions import text as T
 from paddock.session import work_path
 
 
@@ -52,3 +53,26 @@ def running_total(df: DataFrame, order_col: str, value_col: str, out: str) -> Da
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, F.col("_local") + F.col("_off"))
             .drop("_pid", "_local", "_off"))
+
+
+def exact_median(df: DataFrame, value: str, bins: int = 10_000) -> float | None:
+    """Median of a numeric column, however many distinct values it has; None without finite values.
+
+    Each pass counts the values in equal-width bins and keeps only the bin
+    that holds the middle one, until that bin holds a single value.
+    """
+    v = F.col(value)
+    rows = df.select(T.finite(value).alias(value)).where(v.isNotNull())
+    n, low, high = rows.agg(F.count(v), F.min(v), F.max(v)).first()
+    if not n:
+        return None
+    middle, below = (n - 1) // 2, 0
+    while low < high:
+        place = F.least(F.floor((v - low) / (high - low) * bins), F.lit(bins - 1))
+        counts = rows.where(v.between(low, high)).groupBy(place.alias("bin")).agg(F.count(v), F.min(v), F.max(v))
+        for _, count, low, high in sorted(counts.collect()):
+            if below + count > middle:
+                break
+            below += count
+    upto, above = rows.agg(F.count_if(v <= low), F.min(F.when(v > low, v))).first()
+    return low if n % 2 or upto > middle + 1 else (low + above) / 2

@@ -229,3 +229,16 @@ def test_histogram_density_box(spark):
     assert box.loc["ALL", "q1"] == pytest.approx(q1)
     assert box.loc["ALL", "outliers"] == int(((vals < q1 - 1.5 * (q3 - q1)) | (vals > q3 + 1.5 * (q3 - q1))).sum())
     assert set(box.index) == {"ALL", "A", "B"}
+
+
+def test_lowess_grid_takes_any_number_of_distinct_values(spark, monkeypatch):
+    monkeypatch.setattr("paddock.operators.lowess.PLACES", 300)
+    monkeypatch.setattr("paddock.operators.lowess.MAX_DISTINCT_X", 400)
+    rng = np.random.default_rng(7)
+    x = rng.uniform(10, 35, size=1000)
+    df = _frame(spark, {"t": x, "v": 90 - 0.3 * x})
+    got = lowess(df, "t", "v", grid=50).toPandas()
+    assert len(got) == 1000
+    np.testing.assert_allclose(got["fitted"], 90 - 0.3 * got["x"], rtol=5e-3)
+    with pytest.raises(ValueError):
+        lowess(df, "t", "v")

@@ -1,10 +1,11 @@
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.models import kmeans_centers
-from paddock.operators.order import running_total, with_global_position
+from paddock.operators.order import exact_median, running_total, with_global_position
 from paddock.sources.sinks import read_appended
 
 
@@ -57,3 +58,10 @@ def test_only_a_missing_target_counts_as_empty(spark, tmp_path):
     (tmp_path / "t" / "batch=1" / "part-0.parquet").write_bytes(b"not a table")
     with pytest.raises(Exception):
         read_appended(spark, f"{tmp_path}/t", "a int").count()
+
+
+def test_exact_median_of_odd_even_tied_and_spread_values(spark):
+    for values in ([3.0], [1.0, 2.0], [5.0, 5.0, 5.0, 9.0], [1e-9, 2e-9, 1e12, 2e12], [*map(float, range(1001))], [0.1] * 4):
+        df = spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "v double")
+        assert exact_median(df, "v", bins=4) == statistics.median(values)
+    assert exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None
