@@ -151,8 +151,10 @@ def k_sweep(spark: SparkSession, root: str, ks: range = range(2, 9), restarts: i
 
 
 def ols_fit(spark: SparkSession, root: str) -> dict:
-    rows = enriched_laps(spark, root)
-    return M.ols_hc3(rows, "lap_time_s", M.OLS_PREDICTORS)
+    rows = enriched_laps(spark, root).select("lap_time_s", *M.OLS_PREDICTORS).persist()  # read twice by the fit
+    fit = M.ols_hc3(rows, "lap_time_s", M.OLS_PREDICTORS)
+    rows.unpersist()
+    return fit
 
 
 def ols_hc3(spark: SparkSession, root: str) -> DataFrame:

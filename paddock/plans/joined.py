@@ -66,12 +66,13 @@ def join_laps_weather(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     laps = read_table(spark, root, "laps")
     circuits = read_table(spark, root, "circuits")
-    joined = joined_laps(spark, root)
+    both = laps_with_weather(laps, read_table(spark, root, "weather_log"), circuits, how="left").persist()
     path = work_path(spark, "joined_laps_weather")
-    write_table(joined, path)
+    write_table(both.where("matched_weather"), path)
     unmapped = resolve_alias(laps, "gp_name", circuits).where(F.col("circuit_id").isNull())
     write_table(unmapped, path + "_unmapped_events")
-    write_table(unmatched_by_circuit(spark, root), path + "_unmatched_by_circuit")
+    write_table(unmatched_counts(both), path + "_unmatched_by_circuit")
+    both.unpersist()
     return spark.read.parquet(path)
 
 
@@ -86,14 +87,19 @@ def asof_backward_join(spark: SparkSession, root: str) -> DataFrame:
                       "matched_weather")
 
 
+def unmatched_counts(laps: DataFrame) -> DataFrame:
+    """Per circuit, all laps and those without a reading, where there are any."""
+    return (laps.groupBy("circuit_id")
+            .agg(F.count(F.lit(1)).alias("laps"), F.count_if(~F.col("matched_weather")).alias("unmatched"))
+            .where(F.col("unmatched") > 0))
+
+
 def unmatched_by_circuit(spark: SparkSession, root: str) -> DataFrame:
     """Per circuit, clean laps with no reading within the tolerance."""
     prepare_session(spark)
-    out = laps_with_weather(read_table(spark, root, "laps"), read_table(spark, root, "weather_log"),
-                            read_table(spark, root, "circuits"), how="left")
-    return (out.groupBy("circuit_id")
-            .agg(F.count(F.lit(1)).alias("laps"), F.count_if(~F.col("matched_weather")).alias("unmatched"))
-            .where(F.col("unmatched") > 0))
+    return unmatched_counts(laps_with_weather(
+        read_table(spark, root, "laps"), read_table(spark, root, "weather_log"),
+        read_table(spark, root, "circuits"), how="left"))
 
 
 def pace_by_compound_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -121,12 +127,10 @@ def curated_clean(joined: DataFrame) -> DataFrame:
 def curate_joined_clean(spark: SparkSession, root: str) -> DataFrame:
     """Write the curated joined table with a manifest of its filters."""
     prepare_session(spark)
-    joined = joined_laps(spark, root)
-    curated = curated_clean(joined)
     settings = {"lap_time_open_interval_s": list(JOINED_LAP_TIME), "require_matched": True,
                 "max_abs_weather_gap_s": MATCH_QUALITY_S}
     path = work_path(spark, "joined_clean")
-    write_with_manifest(spark, joined, curated, path, "join_laps_weather", settings)
+    write_with_manifest(spark, joined_laps(spark, root), curated_clean, path, "join_laps_weather", settings)
     return spark.read.parquet(path)
 
 
@@ -145,9 +149,8 @@ def curate_valid_laps(spark: SparkSession, root: str) -> DataFrame:
     """Write the representative-lap table, with its kept count alongside."""
     prepare_session(spark)
     curated = curated_clean(joined_laps(spark, root))
-    valid = valid_laps(curated)
     path = work_path(spark, "valid_laps")
-    write_with_manifest(spark, curated, valid, path, "curate_joined_clean",
+    write_with_manifest(spark, curated, valid_laps, path, "curate_joined_clean",
                         {"track_status_clean": "Track clear", "compounds": ["SOFT", "MEDIUM", "HARD"],
                          "lap_time_closed_interval_s": list(VALID_LAP_TIME)})
     return spark.read.parquet(path)

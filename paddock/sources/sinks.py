@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +29,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
         w.parquet(path)
 
 
-def write_with_manifest(spark: SparkSession, source: DataFrame, result: DataFrame, path: str,
-                        source_name: str, settings: dict) -> dict:
-    """Write ``result`` and a one-row JSON manifest beside it.
+def write_with_manifest(spark: SparkSession, source: DataFrame, derive: Callable[[DataFrame], DataFrame],
+                        path: str, source_name: str, settings: dict) -> dict:
+    """Write ``derive(source)`` and a one-row JSON manifest beside it.
 
-    Rows out are counted by an observation on the write itself, so the
-    result is computed once; rows in are one count of the source.
+    Rows in and out are counted by observations on the write itself, so
+    nothing is computed twice.
     """
-    obs = Observation(f"manifest_{uuid.uuid4().hex[:8]}")
-    write_table(result.observe(obs, F.count(F.lit(1)).alias("rows_out")), path)
-    rows_out = obs.get["rows_out"]
-    rows_in = source.count()
-    manifest = {"source": source_name, "rows_before": rows_in, "rows_after": rows_out,
+    before, after = Observation(), Observation()
+    result = derive(source.observe(before, F.count(F.lit(1)).alias("rows")))
+    write_table(result.observe(after, F.count(F.lit(1)).alias("rows")), path)
+    manifest = {"source": source_name, "rows_before": before.get["rows"], "rows_after": after.get["rows"],
                 "columns": result.columns, "settings": settings, "path": path}
     spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string") \
         .coalesce(1).write.text(path + "_manifest")
