@@ -12,7 +12,7 @@ from paddock.operators.lookup import attach_circuit, attach_circuit_contains
 from paddock.operators.temporal import (count_in_windows, pad_windows, scheduled_practice,
                                         session_bounds)
 from paddock.session import prepare_session
-from paddock.sources.tables import LAP_KEY, WEATHER_KEY, WEATHER_MEASURES, read_table
+from paddock.sources.tables import LAP_KEY, WEATHER_KEY, WEATHER_MEASURES, read_laps, read_table
 
 SESSION_KEY = ["year", "gp_name", "session"]
 COVERAGE_TOLERANCE_S = 3600
@@ -37,7 +37,7 @@ def coverage(laps: DataFrame, weather: DataFrame, tolerance_s: int = COVERAGE_TO
 def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Weather rows in each lap session's window widened by 60 minutes."""
     prepare_session(spark)
-    return coverage(read_table(spark, root, "laps"), read_table(spark, root, "weather_log"))
+    return coverage(read_laps(spark, root), read_table(spark, root, "weather_log"))
 
 
 def coverage_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def session_joinability(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct lap session stamps with a same-circuit reading
     within 60 minutes; ``(0, 0.0)`` when either input is empty."""
     prepare_session(spark)
-    return joinability(read_table(spark, root, "laps"), read_table(spark, root, "weather_log"),
+    return joinability(read_laps(spark, root), read_table(spark, root, "weather_log"),
                        read_table(spark, root, "circuits"))
 
 
@@ -116,7 +116,7 @@ def alignment_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per practice session, whether its circuit's weather covers it and has
     readings near its start and end."""
     prepare_session(spark)
-    laps = read_table(spark, root, "laps").withColumn("session", T.audit_session("session"))
+    laps = read_laps(spark, root).withColumn("session", T.audit_session("session"))
     laps = laps.where(F.col("session").isin("FP1", "FP2", "FP3")
                       & F.col("year").isNotNull() & F.col("gp_name").isNotNull())
     sessions = (laps.groupBy(F.col("year").cast("int").alias("year"), "gp_name", "session")
@@ -165,7 +165,7 @@ def missingness(spark: SparkSession, root: str) -> DataFrame:
 def numeric_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Minimum, maximum and mean of lap times and weather measures."""
     prepare_session(spark)
-    laps = Q.numeric_ranges(read_table(spark, root, "laps"), [("lap_time_s", "lap_time_s")])
+    laps = Q.numeric_ranges(read_laps(spark, root), [("lap_time_s", "lap_time_s")])
     wx = Q.numeric_ranges(read_table(spark, root, "weather_log"), [(c, c) for c in WEATHER_MEASURES])
     return laps.unionByName(wx)
 
@@ -173,7 +173,7 @@ def numeric_ranges(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_counts(spark: SparkSession, root: str) -> DataFrame:
     """Surplus rows and rows in repeated groups on each natural key."""
     prepare_session(spark)
-    return (Q.duplicate_counts(read_table(spark, root, "laps"), LAP_KEY, "laps")
+    return (Q.duplicate_counts(read_laps(spark, root), LAP_KEY, "laps")
             .unionByName(Q.duplicate_counts(read_table(spark, root, "weather_log"), WEATHER_KEY, "weather_log")))
 
 
@@ -181,7 +181,7 @@ def range_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Lap times outside 30-200 s and humidity outside 0-100, with the first
     five examples of each."""
     prepare_session(spark)
-    return (Q.range_anomalies(read_table(spark, root, "laps"), "lap_time", "lap_time_s", 30.0, 200.0)
+    return (Q.range_anomalies(read_laps(spark, root), "lap_time", "lap_time_s", 30.0, 200.0)
             .unionByName(Q.range_anomalies(read_table(spark, root, "weather_log"), "humidity",
                                            "humidity_pct", 0.0, 100.0)))
 
@@ -189,7 +189,7 @@ def range_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count, keys, time range, years and sessions of laps and weather."""
     prepare_session(spark)
-    return (Q.table_profile(read_table(spark, root, "laps"), "laps", LAP_KEY, "timestamp_utc", SESSION_KEY)
+    return (Q.table_profile(read_laps(spark, root), "laps", LAP_KEY, "timestamp_utc", SESSION_KEY)
             .unionByName(Q.table_profile(read_table(spark, root, "weather_log"), "weather_log",
                                          WEATHER_KEY, "timestamp_utc", None)))
 
@@ -203,7 +203,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     per-column metrics as maps and the anomaly examples as an array.
     """
     prepare_session(spark)
-    laps = read_table(spark, root, "laps")
+    laps = read_laps(spark, root)
     wx = read_table(spark, root, "weather_log")
     circuits = read_table(spark, root, "circuits")
     summary = table_profile(spark, root).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column lists of the stored tables, in their stored order.
 LAP_COLUMNS = [
@@ -31,6 +32,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """An empty DataFrame with the schema of ``df``."""
-    return spark.createDataFrame([], df.schema)
+# Other headers under which lap files carry a column, in order of preference.  Case does not matter.
+LAP_HEADERS = {
+    "year": ["season"],
+    "gp_name": ["grand_prix", "GrandPrix", "race_name", "raceName", "event_name", "gp",
+                "circuit_name", "event", "race", "venue", "circuit", "circuit_id"],
+    "session": ["session_name", "sessionType", "session_type", "session_code", "type", "sessionid"],
+    "lap_time_s": ["laptime_s", "time_s"],
+    "timestamp_utc": ["ts_utc", "TimestampUTC"],
+}
+
+
+def with_lap_headers(laps: DataFrame) -> DataFrame:
+    """``laps`` with the columns of ``LAP_HEADERS`` under their stored names.
+
+    A column that is there stays as it is.  An absent one is taken from the
+    first other header found; failing that, the year comes from the timestamp,
+    and event and session get a placeholder so that laps can still be grouped.
+    """
+    present = {c.lower() for c in laps.columns}
+    for name, others in LAP_HEADERS.items():
+        if name not in present:
+            other = next((o for o in others if o.lower() in present), None)
+            if other:
+                laps = laps.withColumn(name, F.col(other))
+    found = {c.lower() for c in laps.columns}
+    if "year" not in found and "timestamp_utc" in found:
+        laps = laps.withColumn("year", F.year("timestamp_utc"))
+    for name, unknown in (("gp_name", "UNKNOWN_GP"), ("session", "UNKNOWN_SESSION")):
+        if name not in found:
+            laps = laps.withColumn(name, F.lit(unknown))
+    return laps.withColumn("year", F.col("year").try_cast("int")) if "year" not in present else laps
+
+
+def read_laps(spark: SparkSession, root: str) -> DataFrame:
+    """The stored lap table, whichever headers it was written with."""
+    return with_lap_headers(read_table(spark, root, "laps"))

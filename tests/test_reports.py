@@ -1,6 +1,8 @@
 from datetime import datetime, timedelta
 
+from paddock.plans.audit import quality_report
 from paddock.plans.reports import run_history_of, session_weather
+from paddock.sources.tables import read_table, with_lap_headers
 
 T0 = datetime(2024, 5, 1, 23, 30)
 
@@ -33,3 +35,22 @@ def test_weather_of_a_session_over_midnight(spark):
     assert (alpha.session, alpha.circuit_id, alpha.start_utc, alpha.end_utc) == ("FP1", "alpha", T0, T0 + hour)
     assert tuple(alpha)[6:] == (2, 15.0, 10.0, 20.0, 50.0, 50.0, 50.0, 1.0, 1.0, 1.0)
     assert (beta.circuit_id, beta.readings, beta.temp_c_mean) == (None, 0, None)
+
+
+def test_quality_report_is_the_same_under_other_lap_headers(spark, small, tmp_path):
+    for name in ("laps", "weather_log", "circuits"):
+        table = read_table(spark, small, name)
+        if name == "laps":
+            table = table.withColumnsRenamed({"year": "Season", "gp_name": "race_name", "session": "session_type",
+                                              "lap_time_s": "laptime_s", "timestamp_utc": "ts_utc"})
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert quality_report(spark, str(tmp_path)).collect() == quality_report(spark, small).collect()
+
+
+def test_lap_headers_that_are_absent_are_derived(spark):
+    laps = spark.sql("select timestamp '2023-05-05 11:00:00' as ts_utc, 'oak_park' as circuit_id, 90.0 as time_s")
+    row = with_lap_headers(laps).first()
+    assert (row.year, row.gp_name, row.session, row.lap_time_s) == (2023, "oak_park", "UNKNOWN_SESSION", 90.0)
+    assert with_lap_headers(laps.drop("circuit_id")).first().gp_name == "UNKNOWN_GP"
+    kept = spark.sql("select 2020 as year, 2021 as season, 'a' as gp_name, 'b' as session")
+    assert with_lap_headers(kept).first().year == 2020
