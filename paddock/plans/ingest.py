@@ -19,7 +19,7 @@ from paddock.operators.weather import add_local_time
 from paddock.plans.audit import joinability
 from paddock.session import prepare_session, work_path
 from paddock.sources import landed
-from paddock.sources.sinks import append_new_rows, read_appended, write_table
+from paddock.sources.sinks import append_new_rows, read_appended
 from paddock.sources.tables import LAP_COLUMNS, LAP_KEY, WEATHER_COLUMNS, WEATHER_KEY, read_table
 
 BEST_LAP_DELTA_S = 8.0
@@ -84,11 +84,11 @@ def ingest_laps_into(spark: SparkSession, raw: DataFrame, schedule: DataFrame, s
     return append_new_rows(spark, rows, already, LAP_KEY, target, LAP_KEY_FORMS)
 
 
-def ingest_laps(spark: SparkSession, root: str) -> DataFrame:
-    """Landed provider laps not yet stored, appended to a new lap batch."""
+def ingest_laps(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Landed provider laps neither stored nor appended under ``target`` (default: a new folder) before."""
     prepare_session(spark)
     return ingest_laps_into(spark, read_table(spark, root, "raw_laps"), read_table(spark, root, "schedule"),
-                            read_table(spark, root, "laps"), work_path(spark, "laps_appended"))
+                            read_table(spark, root, "laps"), target or work_path(spark, "laps_appended"))
 
 
 def payload_weather_rows(spark: SparkSession, payloads: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -126,12 +126,12 @@ def ingest_weather_into(spark: SparkSession, payloads: DataFrame, circuits: Data
     return append_new_rows(spark, one, already, WEATHER_KEY, target, WEATHER_KEY_FORMS)
 
 
-def ingest_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Landed weather payloads to new, valid, localised readings, appended."""
+def ingest_weather(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Landed weather payloads to valid, localised readings, appended under ``target`` where they are new."""
     prepare_session(spark)
     return ingest_weather_into(spark, read_table(spark, root, "weather_payloads"),
                                read_table(spark, root, "circuits"), read_table(spark, root, "weather_log"),
-                               work_path(spark, "weather_appended"))
+                               target or work_path(spark, "weather_appended"))
 
 
 def run_counters(payloads: DataFrame, rows: DataFrame) -> DataFrame:
@@ -155,9 +155,13 @@ def run_counters(payloads: DataFrame, rows: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(F.col("_keys"), F.col("rows")), F.lit(0.0)).alias("consistency"))
 
 
-def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+def ingest_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One row per collection run with its counters, row quality and the
-    overall lap-weather joinability; appended to a run log."""
+    overall lap-weather joinability.
+
+    Runs not yet in the log under ``target`` (default: a new one) are appended;
+    returns the whole log.
+    """
     prepare_session(spark)
     payloads = read_table(spark, root, "weather_payloads")
     circuits = read_table(spark, root, "circuits")
@@ -165,6 +169,6 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     counters = run_counters(payloads, rows)
     j = joinability(read_table(spark, root, "laps"), read_table(spark, root, "weather_log"), circuits)
     report = counters.crossJoin(F.broadcast(j.select(F.col("rate").alias("joinability"))))
-    path = work_path(spark, "run_log")
-    write_table(report, path, mode="append")
-    return spark.read.parquet(path)
+    path = target or work_path(spark, "run_log")
+    append_new_rows(spark, report, read_appended(spark, path, report.schema), ["run_id"], path)
+    return read_appended(spark, path, report.schema)

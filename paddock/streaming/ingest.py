@@ -1,16 +1,18 @@
 """Lap and weather ingest as Structured Streaming queries.
 
-Landed files are read with the file stream source; every micro-batch runs
-the batch ingest logic through ``foreachBatch``.  Progress is kept in the
-checkpoint folder, so a stopped query resumes with the files it has not
-yet processed.  ``foreachBatch`` may replay the last batch after a
-failure; the appends are insert-if-absent against everything already
-appended, so a replayed batch adds nothing.
+Landed files are read with the file stream source, and progress is kept in
+the checkpoint folder, so a stopped query resumes with the files it has not
+yet processed.
+
+Laps are kept or dropped by comparing them with the best lap of their whole
+archive, which may be spread over several landed files.  The lap stream
+therefore only gathers the landed rows, each exactly once; laps are appended
+from what was gathered once a run has caught up.  Weather readings stand alone
+and are appended by every micro-batch.  Spark may replay the last batch after a
+failure; appends skip what is there already, so a replay adds nothing.
 
 No event-time watermark is used: backfilled seasons arrive years after the
-sessions they describe and must not be dropped as late.  A landed file is
-read whole within one micro-batch, so a rule over a whole archive file
-(the lap ingest's best-lap window) sees the complete file.
+sessions they describe and must not be dropped as late.
 """
 
 from __future__ import annotations
@@ -42,17 +44,30 @@ def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True)
     return query
 
 
-def run_lap_stream(spark: SparkSession, landing: str, pattern: str, schedule: DataFrame,
-                   stored: DataFrame, target: str, checkpoint: str,
-                   max_files: int | None = None, available_now: bool = True):
-    """Ingest landed provider lap files matching ``pattern`` under
-    ``landing`` into batch folders under ``target``."""
+def gather_laps(spark: SparkSession, landing: str, pattern: str, gathered: str, checkpoint: str,
+                max_files: int | None = None, available_now: bool = True):
+    """Copy the rows of landed lap files, each exactly once, to the table ``gathered``."""
     schema = spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
+    writer = (_stream(spark, landing, pattern, schema, max_files).writeStream.format("parquet")
+              .option("path", gathered).option("checkpointLocation", checkpoint))
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_laps_into(spark, batch, schedule, stored, target)
 
-    return _run(_stream(spark, landing, pattern, schema, max_files), handle, checkpoint, available_now)
+def run_lap_stream(spark: SparkSession, landing: str, pattern: str, schedule: DataFrame,
+                   stored: DataFrame, target: str, checkpoint: str,
+                   max_files: int | None = None) -> DataFrame:
+    """Gather all lap files landed so far and append their new laps under ``target``.
+
+    Run it when the archives in ``landing`` are complete; while they are still
+    arriving, ``gather_laps`` with the folder ``<target>_landed`` and the same
+    checkpoint does the first half alone.  Returns the laps this run appended.
+    """
+    gathered = target.rstrip("/") + "_landed"
+    gather_laps(spark, landing, pattern, gathered, checkpoint, max_files)
+    return ingest_laps_into(spark, spark.read.parquet(gathered), schedule, stored, target)
 
 
 def latest_weather(appended: DataFrame) -> DataFrame:
