@@ -132,7 +132,7 @@ def silhouette_estimate(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     labelled, _ = clustered_laps(spark, root)
     sample = _content_sample(labelled, [*LAP_ID, *PC_COLS, "cluster"], SAMPLE_ROWS, SEED)
-    s = M.silhouette_scores(labelled, sample, PC_COLS, "cluster")
+    s = M.sample_silhouettes(labelled, sample, PC_COLS, "cluster")
     return s.agg(F.count(F.lit(1)).alias("sampled"), F.avg("silhouette").alias("silhouette"))
 
 

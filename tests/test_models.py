@@ -242,3 +242,13 @@ def test_lowess_grid_takes_any_number_of_distinct_values(spark, monkeypatch):
     np.testing.assert_allclose(got["fitted"], 90 - 0.3 * got["x"], rtol=5e-3)
     with pytest.raises(ValueError):
         lowess(df, "t", "v")
+
+
+def test_silhouettes_of_a_sample_equal_those_of_all_points(spark):
+    rng = np.random.default_rng(8)
+    labels = rng.integers(0, 3, size=1500)
+    points = _frame(spark, {"_pid": range(1500), "x": rng.normal(size=1500) + labels, "y": rng.normal(size=1500), "c": labels})
+    sample = points.where("_pid % 50 = 0")
+    got = M.sample_silhouettes(points, sample, ["x", "y"], "c").toPandas().sort_values("_pid")
+    want = M.silhouette_scores(points, points, ["x", "y"], "c").where("_pid % 50 = 0").toPandas().sort_values("_pid")
+    np.testing.assert_allclose(got["silhouette"], want["silhouette"], rtol=1e-9)
