@@ -84,6 +84,11 @@ def test_jobs_resume_on_their_target_and_read_folder_tables(spark, small):
         "year", "gp_name", "session", "driver", "lap_number", "lap_time_s", "timestamp_utc")).count() == 0
 
 
+def test_streams_read_tables_of_a_single_file(spark, small):
+    assert ingest_laps_stream(spark, small).count() == ingest_laps(spark, small).count() > 0
+    assert ingest_weather_stream(spark, small).count() == ingest_weather(spark, small).count()
+
+
 def test_lap_rows_by_hand(spark):
     """Made-up laps: a pit lap, one over 8 s slower than the best, a repeated one and an archive without times."""
     def lap(archive, driver, number, time, pit=None):
