@@ -1,17 +1,20 @@
 """Toxic texts, found by words that resemble known insults even when letters are inserted or left out.
 
-Two words are compared by the triples of letters they share in the same order,
-gaps allowed but weighing less.  A support vector machine on that kernel, with
-a few words as landmarks (Nyström's method), learns from labelled sentences
-which words insult.  Its decision on a word is linear in the word's triples,
-so one table of weights per triple is all that scoring needs.
+Two words are compared by the runs of four or five letters they share in the
+same order, gaps allowed but weighing less.  A support vector machine on that
+kernel, with some words as landmarks (Nyström's method), learns from all words
+of labelled sentences which ones insult.  Its decision on a word is linear in
+the word's runs, so one table of weights per run is all that scoring needs.
+A text is judged by its worst words and by the share of words that insult.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from heapq import nlargest
+from collections.abc import Callable
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,80 +26,151 @@ from paddock.llm.classifier import bucket
 from paddock.llm.frames import slices, stored
 from paddock.sources.tables import read_table
 
-DECAY = 0.5  # weight lost with every letter that a triple spans
-SPAN = 6  # letters from the first to the last of a triple, at most
-LANDMARKS = 256
-WORST = 5  # words by which a text is judged
+DECAY = 0.5  # weight lost with every letter left out of a run
+SIZES = (4, 5)  # letters in a run
+SPAN = 6  # letters from the first to the last of a run, at most
+TABLE_BITS = 18  # runs are hashed to so many bits
+LANDMARKS = 512  # half of them the most frequent words, half the most suspicious
+WORST = 5  # words of a text whose decisions count each by itself
+LEVELS = (-0.5, 0.0, 0.5)  # decisions above which the share of a text's words is taken
 TRAIN_DOCUMENTS = 50_000  # labelled texts to learn from, at most
-TRAIN_WORDS = 8_000  # words to learn from: so many of the most frequent and of the most suspicious
 LEAST_SENTENCES = 4
+SUMS = 32  # tasks, at most, that the words to learn from are dealt to; each returns 2 MB
 PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 RIDGE = 0.03  # penalty on the weights of landmarks
 MEMO = 1_000_000
 
-# Letters by number; digits count as the letters they are written for, and ^ begins a word.
-LETTERS = np.full(256, 27, dtype=np.int64)
-LETTERS[128:] = 28 + np.arange(128) % 4
-LETTERS[97:123] = np.arange(1, 27)
-LETTERS[ord("^")] = 0
+START = b"^^"  # begins a word, so that words from two letters on have runs
+# Digits count as the letters they are written for.
+LETTERS = np.arange(128, dtype=np.uint64)
 for digit, letter in zip(b"013457", b"oieast"):
-    LETTERS[digit] = letter - 96
+    LETTERS[digit] = letter
 
 
-def triples(words: list[bytes]):
-    """For each way to space three letters: which word, which triple, and its weight."""
-    text = LETTERS[np.frombuffer(b"^" + b"^".join(words), dtype=np.uint8)]
-    owner = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
-    for span in range(2, SPAN):
-        for middle in range(1, span):
+def runs(words: list[bytes]):
+    """For each way to space the letters of a run: which word, which run, and its weight."""
+    text = np.frombuffer((START + START.join(words)).decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    owner = (np.cumsum(text == START[0]) - 1) // len(START)
+    text = np.where(text < 128, LETTERS[np.minimum(text, 127)], text)
+    for size in SIZES:
+        for span in range(size - 1, SPAN):
             inside = np.flatnonzero(owner[:-span] == owner[span:])
-            yield owner[inside], text[inside] << 10 | text[inside + middle] << 5 | text[inside + span], DECAY ** (span - 2)
+            for middle in combinations(range(1, span), size - 2):
+                run = text[inside]
+                for step in (*middle, span):
+                    run = run * np.uint64(1_000_003) + text[inside + step]
+                run = run * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)
+                yield owner[inside], run.astype(np.int64), DECAY ** (span + 1 - size)
 
 
 def against(words: list[bytes], weights: np.ndarray) -> np.ndarray:
-    """The product of each word's vector of triples, scaled by its length, with a vector of weights."""
+    """The product of each word's vector of runs, scaled by its length, with a vector of weights."""
     total, norm = np.zeros(len(words)), np.full(len(words), 1e-9)
-    for owner, triple, weight in triples(words):
-        total += np.bincount(owner, weights[triple], len(words)) * weight
+    for owner, run, weight in runs(words):
+        total += np.bincount(owner, weights[run], len(words)) * weight
         norm += np.bincount(owner, minlength=len(words)) * weight ** 2
     return total / np.sqrt(norm)
 
 
 def vector(word: bytes) -> np.ndarray:
-    """The word's own vector of triples, scaled alike."""
-    out, norm = np.zeros(1 << 15), 1e-9
-    for _, triple, weight in triples([word]):
-        np.add.at(out, triple, weight)
-        norm += len(triple) * weight ** 2
+    """The word's own vector of runs, scaled alike."""
+    out, norm = np.zeros(1 << TABLE_BITS), 1e-9
+    for _, run, weight in runs([word]):
+        np.add.at(out, run, weight)
+        norm += len(run) * weight ** 2
     return out / np.sqrt(norm)
 
 
-def train(words: list[bytes], toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of the triples and the offset, from how many toxic and clean sentences have each word."""
-    total = toxic + clean
-    share = toxic / total
-    suspicious = np.argsort(-(toxic / (total + 3)))[:LANDMARKS // 2]
-    marks = [words[i] for i in dict.fromkeys([*suspicious, *np.argsort(-total)[:LANDMARKS // 2]])]
-    vectors = np.stack([vector(m) for m in marks])
-    kernel = vectors @ vectors.T
-    values, axes = np.linalg.eigh(kernel)
+class Landmarks:
+    """The vectors of some words, kept for the runs that occur in them."""
+
+    def __init__(self, marks: list[bytes]):
+        owner, run, value = self._entries(marks)
+        self.used, row = np.unique(run, return_inverse=True)
+        self.row = np.full(1 << TABLE_BITS, -1)
+        self.row[self.used] = np.arange(len(self.used))
+        self.vectors = np.zeros((len(self.used), len(marks)), dtype=np.float32)
+        np.add.at(self.vectors, (row, owner), value)
+
+    @staticmethod
+    def _entries(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word, run and scaled weight of every run, word by word."""
+        parts = [(owner, run, np.full(len(owner), weight)) for owner, run, weight in runs(words)]
+        owner, run, value = (np.concatenate(c) for c in zip(*parts))
+        value /= np.sqrt(np.bincount(owner, value ** 2, len(words)) + 1e-9)[owner]
+        order = np.argsort(owner, kind="stable")
+        return owner[order], run[order], value[order].astype(np.float32)
+
+    def products(self, words: list[bytes]) -> np.ndarray:
+        """The kernel between each word and each landmark."""
+        owner, run, value = self._entries(words)
+        row = self.row[run]
+        owner, value, row = owner[row >= 0], value[row >= 0], row[row >= 0]
+        out = np.zeros((len(words), self.vectors.shape[1]))
+        if len(owner):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            out[owner[first]] = np.add.reduceat(self.vectors[row] * value[:, None], first)
+        return out
+
+    def table(self, weights: np.ndarray) -> np.ndarray:
+        """Weights of the runs, from those of the landmarks."""
+        out = np.zeros(1 << TABLE_BITS)
+        out[self.used] = self.vectors @ weights
+        return out
+
+
+def equations(marks: Landmarks, words: list[bytes], toxic: np.ndarray, clean: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """What the words add to the equations of a Newton step from the weights ``at``, the right side last.
+
+    The loss is the squared hinge; a word counts on both sides, by its share of toxic sentences.
+    """
+    out = np.zeros((len(at), len(at) + 1))
+    for i in range(0, len(words), 200):  # bounds the memory of the products
+        x = np.column_stack([marks.products(words[i:i + 200]), np.ones(len(words[i:i + 200]))])
+        total, share, decision = (toxic + clean)[i:i + 200], (toxic / (toxic + clean))[i:i + 200], x @ at
+        insult = total ** 0.75 * share * (decision < 1)
+        harmless = total ** 0.75 * (1 - share) * (decision > -1)
+        out[:, :-1] += (x * (insult + harmless)[:, None]).T @ x
+        out[:, -1] += x.T @ (insult - harmless)
+    return out
+
+
+def train(words: list[bytes], step: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, float]:
+    """Weights of the runs and the offset, with ``words`` as landmarks.
+
+    ``step`` returns the sum of ``equations`` over all words to learn from.
+    """
+    marks = Landmarks(words)
+    values, axes = np.linalg.eigh(marks.products(words))
     kept = values > 1e-6 * values.max()
-    half = axes[:, kept] / np.sqrt(values[kept])
-    x = np.column_stack([against(words, v) for v in vectors]) @ half
-    x = np.column_stack([x, np.ones(len(x))])
-    # Newton's method on the squared hinge; a word counts on both sides, by its share of toxic sentences.
-    importance = total ** 0.75
-    y = np.concatenate([np.ones(len(x)), -np.ones(len(x))])
-    c = np.concatenate([importance * share, importance * (1 - share)])
-    x = np.concatenate([x, x])
-    w = np.zeros(x.shape[1])
+    basis = np.zeros((len(words) + 1, kept.sum() + 1))
+    basis[:-1, :-1] = axes[:, kept] / np.sqrt(values[kept])
+    basis[-1, -1] = 1
+    w = np.zeros(basis.shape[1])
     for _ in range(50):
-        active = c * (y * (x @ w) < 1)
-        new = np.linalg.solve((x * active[:, None]).T @ x + RIDGE * np.eye(len(w)), x.T @ (active * y))
-        if np.abs(new - w).max() < 1e-8:
+        sums = basis.T @ step(basis @ w)
+        new = np.linalg.solve(sums[:, :-1] @ basis + RIDGE * np.eye(len(w)), sums[:, -1])
+        moved, w = np.abs(new - w).max(), new
+        if moved < 1e-6:
             break
-        w = new
-    return (half @ w[:-1]) @ vectors, float(w[-1])
+    weights = basis @ w
+    return marks.table(weights[:-1]), float(weights[-1])
+
+
+def step_over(words: DataFrame, marks: list[bytes]) -> Callable[[np.ndarray], np.ndarray]:
+    """The sum of ``equations`` over a table of word, toxic and clean: each task returns its sums only."""
+    def step(at: np.ndarray) -> np.ndarray:
+        def run(batches):
+            landmarks, out = Landmarks(marks), np.zeros((len(at), len(at) + 1))
+            for batch in batches:
+                toxic, clean = (batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in (1, 2))
+                out += equations(landmarks, batch.column(0).to_pylist(), toxic, clean, at)
+            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], names=["sums"])
+
+        parts = words.select("word", "toxic", "clean").mapInArrow(run, "sums binary").collect()
+        return sum(np.frombuffer(r["sums"]).reshape(len(at), -1) for r in parts)
+
+    return step
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -126,13 +200,21 @@ def tally(batches):
 
 
 def decisions(docs: DataFrame, keys: list[str], weights: np.ndarray, offset: float) -> DataFrame:
-    """``keys`` and ``decision``, those of the text's worst words from the worst on, for every row."""
+    """``keys`` and ``decision`` for every row: those of the text's worst words from the worst on, then shares of its words.
+
+    A share is the logarithm of how many of the different words lie above one of ``LEVELS``.
+    """
     source = docs.select(*keys, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"))
     names = [*keys, "decision"]
 
     def run(batches):
         memo: dict[bytes, float] = {}
-        none = offset - 1.0  # where a text has fewer words
+        none = np.full(WORST, offset - 1.0)  # where a text has fewer words
+
+        def judged(values: np.ndarray) -> list[float]:
+            worst = np.concatenate([np.sort(values)[::-1], none])[:WORST]
+            return [*worst.tolist(), *(math.log(np.count_nonzero(values > level) / max(len(values), 1) + 0.003) for level in LEVELS)]
+
         for batch in batches:
             for part in slices(batch):
                 texts = [plain_words(t.as_py()) for t in part.column(len(keys))]
@@ -143,8 +225,8 @@ def decisions(docs: DataFrame, keys: list[str], weights: np.ndarray, offset: flo
                 for at in range(0, len(new), 20_000):
                     some = new[at:at + 20_000]
                     memo.update(zip(some, (against(some, weights) + offset).tolist()))
-                worst = [(nlargest(WORST, map(memo.__getitem__, set(words))) + [none] * WORST)[:WORST] for words in texts]
-                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(keys))), pa.array(worst, pa.list_(pa.float64()))], names=names)
+                found = [judged(np.array([memo[w] for w in set(words)])) for words in texts]
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(keys))), pa.array(found, pa.list_(pa.float64()))], names=names)
 
     return source.mapInArrow(run, source.select(*keys).schema.add("decision", ArrayType(DoubleType())))
 
@@ -167,14 +249,14 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, labe
     words = (sample.mapInArrow(tally, "word binary, toxic long, clean long").groupBy("word")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
              .where(F.col("toxic") + F.col("clean") >= LEAST_SENTENCES))
-    words = stored(spark, words, "sentence-words")
-    found = {bytes(r["word"]): r for order in (F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean") + 3))
-             for r in words.orderBy(order.desc(), "word").limit(TRAIN_WORDS).collect()}
+    words = stored(spark, words.repartition(SUMS), "sentence-words")
+    suspicion = F.col("toxic") / (F.col("toxic") + F.col("clean") + 3)
+    marks = list(dict.fromkeys(bytes(r["word"]) for order in (suspicion, F.col("toxic") + F.col("clean"))
+                               for r in words.orderBy(order.desc(), "word").limit(LANDMARKS // 2).collect()))
     kinds = {r["label"] for r in sample.select("label").distinct().collect()}
-    if not found or len(kinds) < 2:
+    if not marks or len(kinds) < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    weights, offset = train(list(found), np.array([float(r["toxic"]) for r in found.values()]),
-                            np.array([float(r["clean"]) for r in found.values()]))
+    weights, offset = train(marks, step_over(words, marks))
     measured = decisions(sample, ["label"], weights, offset).collect()
     *slopes, shift = logistic(np.array([r["decision"] for r in measured]), np.array([float(r["label"]) for r in measured]))
     sum_ = sum((F.get("decision", F.lit(i)) * float(slope) for i, slope in enumerate(slopes)), F.lit(float(shift)))
