@@ -24,7 +24,7 @@ BINS = 1000  # of raw scores, for calibration
 
 def statistics(data: bytes) -> list[float]:
     """Statistics of a text that do not depend on its topic."""
-    words, chars, symbols, dup_lines, repeats, upper, bangs, bare = measure(data)
+    words, chars, symbols, dup_lines, repeats, upper, bangs, bare, _ = measure(data)
     n, size = max(words, 1), max(len(data), 1)
     return [np.log1p(words), chars / n, symbols / n, dup_lines / (data.count(b"\n") + 1), repeats / n, upper / size,
             bangs / n, bare / n, (size - len(data.translate(None, b"0123456789"))) / size, data.count(b".") / n,

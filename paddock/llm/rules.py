@@ -20,7 +20,7 @@ from paddock.llm.frames import map_texts, stored
 from paddock.sources.tables import read_table
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_upper long, n_bangs long, n_bare_symbols long")
+            "n_upper long, n_bangs long, n_bare_symbols long, n_lines long")
 SPACES = b" \t\n\v\f\r"
 FOLLOWING = bytes(range(0x80, 0xC0))  # bytes that continue a code point
 SYMBOLS = b"#*$%&|<>"
@@ -47,7 +47,7 @@ def measure(data: bytes) -> tuple[int, ...]:
     lines = [line for line in data.split(b"\n") if line.strip()]
     return (len(words), len(data.translate(None, SPACES + FOLLOWING)), len(data) - len(data.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words), len(data) - len(data.translate(None, UPPER)),
-            data.count(b"!!"), data.count(b" | "))
+            data.count(b"!!"), data.count(b" | "), len(lines))
 
 
 def votes() -> list[Column]:
@@ -65,7 +65,7 @@ def votes() -> list[Column]:
     return [
         fault(F.col("n_symbols") > 0.3 * words),
         fault(F.col("n_repeat_words") > 0.3 * words),
-        fault(F.col("n_dup_lines") >= 3),
+        fault((F.col("n_dup_lines") >= 3) & (F.col("n_dup_lines") > 0.3 * F.col("n_lines"))),  # a short text may repeat a line or two
         fault(F.col("n_upper") > 0.3 * F.col("word_chars")),
         fault(F.col("n_bangs") > 0.1 * words),
         fault(F.col("n_bare_symbols") > 0.1 * words),

@@ -42,6 +42,17 @@ def test_posterior_recovers_hidden_quality_and_weighs_rules_by_accuracy():
     assert by[1, -1, -1, 0] > 0.5 > by[0, -1, -1, 1]
 
 
+def test_a_long_text_may_repeat_a_few_lines(spark):
+    def lines(name, n):
+        return [f"{name}{i} plain{i * 3} words{i * 7} follow" for i in range(n)]
+
+    long = "\n".join(lines("long", 110) + lines("long", 3))
+    listing = "\n".join(lines("list", 10) + lines("list", 6))
+    boilerplate = [(i, "\n".join(lines(f"b{i}x", 4) * 5)) for i in range(10, 40)]
+    docs = spark.createDataFrame([(1, long), (2, listing), *boilerplate, *((i, f"{GOOD} {i}") for i in range(40, 240))], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in judge(spark, docs).where("doc_id < 10").collect()} == {1: True, 2: False}
+
+
 def test_verdicts_on_odd_rows(spark):
     junk = " ".join(f"WORD{i}!! ***" for i in range(90))
     rows = [(1, GOOD, 1.0), (1, GOOD, 1.0), (None, GOOD, None), (2, None, 1.0), (3, "", 1.0), (4, junk, 1.0), (5, "one two " * 60, 1.0)]
