@@ -24,6 +24,7 @@ class Rule(NamedTuple):
 
     Matches are leftmost, longest and non-overlapping; one with a shorter
     value is dropped after it was found, so nothing inside it counts either.
+    ``rest`` may follow the value and then belongs to it.
     """
 
     kind: str
@@ -31,6 +32,7 @@ class Rule(NamedTuple):
     value: str
     least: int = 1
     any_case: bool = False
+    rest: str = ""
 
 
 BASE = (
@@ -38,8 +40,15 @@ BASE = (
     Rule("access", "", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "", "[0-9a-f]{16,}"),
 )
+# What follows the first line of a private key: all up to its last line or, where that is missing, fields, long
+# base64 lines and a short one.  Lines may be joined, indented, quoted or written with escaped line ends.
+BLANK = r"""\x20\x09\x0D\x0A"'\\>#*"""
+BREAK = rf"(\\[nrt]|[{BLANK}])"
+FIELD = r"[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:\x20*[A-Za-z0-9,-]+"
+KEY_BODY = (f"(([A-Za-z0-9+/={BLANK}]|{FIELD})*-----END [A-Z ]*PRIVATE KEY-----"
+            f"|{BREAK}*({FIELD}{BREAK}+)*[A-Za-z0-9+/=]{{16,}}({BREAK}+[A-Za-z0-9+/=]{{16,}})*({BREAK}+[A-Za-z0-9+/=]{{1,15}})?)?")
 RULES = BASE + (
-    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_BODY),
     Rule("code_host", "", "gh[opusr]_[A-Za-z0-9]+", 40),
 )
 MASK = "[secret]"
@@ -52,7 +61,7 @@ class Scanner:
         self.all = compile_patterns(whole, anywhere=True)
         self.next_end = [compile_patterns([p], anywhere=True) for p in whole]
         self.back = [compile_patterns([p], backwards=True) for p in whole]
-        self.ahead = [compile_patterns([p]) for p in whole]
+        self.ahead = [compile_patterns([(r.lead + r.value + r.rest, r.any_case)]) for r in rules]
         self.lead = [compile_patterns([(r.lead, r.any_case)]) for r in rules]
 
     def find(self, data: bytes) -> list[tuple[int, int, int]]:
