@@ -144,10 +144,10 @@ def compared(residents: DataFrame, codebooks: np.ndarray, salts: int) -> DataFra
     return residents.mapInArrow(run, MEMBERS)
 
 
-def settled(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All members at their owners, and those of them that had to be moved there."""
-    arrived = members.where("moved").repartition("position", "entry", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-    return members.where("not moved").union(arrived), arrived
+def settled(spark: SparkSession, members: DataFrame) -> DataFrame:
+    """All members at their owners; those that had to be moved there are read from a table of their own."""
+    arrived = stored(spark, members.where("moved").repartition("position", "entry", "salt"), "members")
+    return members.where("not moved").union(arrived)
 
 
 def updated(codebooks: np.ndarray, residents: DataFrame) -> np.ndarray:
@@ -161,7 +161,7 @@ def updated(codebooks: np.ndarray, residents: DataFrame) -> np.ndarray:
     return np.where(count > 0, totals[:, :, 1:] // np.maximum(count, 1), codebooks)
 
 
-def fit_codebooks(vectors: DataFrame, key: str, vector: str) -> np.ndarray | None:
+def fit_codebooks(spark: SparkSession, vectors: DataFrame, key: str, vector: str) -> np.ndarray | None:
     """Entries as an array of (part, entry, component), in steps; None without any usable vector.
 
     The first entries are the parts of the vectors with the smallest keys.
@@ -173,19 +173,17 @@ def fit_codebooks(vectors: DataFrame, key: str, vector: str) -> np.ndarray | Non
         return None
     codebooks = steps(pa.array([r[vector] for r in first], pa.list_(pa.float64()))).transpose(1, 0, 2)
     salts = math.ceil(vectors.count() / OWNER)
-    members = dealt(vectors.select(vector), codebooks, salts)
-    residents, arrived = settled(members)
-    held = [arrived]
+    residents = stored(spark, dealt(vectors.select(vector), codebooks, salts).repartition("position", "entry", "salt"), "members")
     codebooks = updated(codebooks, residents)
+    held = None
     for _ in range(ROUNDS - 1):
         members = compared(residents, codebooks, salts).persist(StorageLevel.MEMORY_AND_DISK)
-        residents, arrived = settled(members)
+        residents = settled(spark, members)
         codebooks = updated(codebooks, residents)
-        for old in held:
-            old.unpersist()
-        held = [members, arrived]
-    for old in held:
-        old.unpersist()
+        if held:
+            held.unpersist()
+        held = members
+    held.unpersist()
     return codebooks
 
 
@@ -221,7 +219,7 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     out; rows without a label count as one label.
     """
     table = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
-    codebooks = fit_codebooks(table, "vec_id", "embedding")
+    codebooks = fit_codebooks(spark, table, "vec_id", "embedding")
     if codebooks is None:
         codebooks = np.zeros((PARTS, 1, 0), dtype=np.int64)
     codes = stored(spark, encode_vectors(table, "embedding", codebooks), "codes")
