@@ -18,6 +18,7 @@ for nothing, but no count is ever wrong.  Counts travel as sorted arrays under
 from __future__ import annotations
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -104,16 +105,28 @@ def from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def map_chunks(docs: DataFrame, emit: Callable[[Chunk], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``emit`` applied to the texts of ``docs`` (lang, text), in chunks of bounded size."""
+class Places:
+    """The table of active phrases on its way to the tasks; few places are taken, so it travels compressed."""
+
+    def __init__(self, spark: SparkSession, table: np.ndarray):
+        self.sent = spark.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
+
+    def table(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self.sent.value), dtype=np.uint8)
+
+
+def map_chunks(docs: DataFrame, emit: Callable[..., Iterator[pa.RecordBatch]], schema: str,
+               places: Places | None = None) -> DataFrame:
+    """``emit`` applied to the texts of ``docs`` (lang, text), in chunks of bounded size, with the table of ``places``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = [places.table()] if places else []
         chunks: dict[str, Chunk] = {}
         size = 0
 
         def emitted() -> Iterator[pa.RecordBatch]:
             for chunk in chunks.values():
                 chunk.finish()
-                yield from emit(chunk)
+                yield from emit(chunk, *table)
             chunks.clear()
 
         for batch in batches:
@@ -167,10 +180,9 @@ def summed(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
-def scan(docs: DataFrame, step: int, active, bits: int, share: int) -> DataFrame:
+def scan(docs: DataFrame, step: int, active: Places, bits: int, share: int) -> DataFrame:
     """Counts of the phrases that are active in this scan, with the places of those that reach their share."""
-    def emit(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        reached = active.value
+    def emit(chunk: Chunk, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
         for length in range(2, LONGEST + 1):
             inner = reached[slot(chunk.hashes_of(length - 1))]  # the scan in which each shorter phrase got there
             first = np.maximum(inner[:-1], inner[1:]).astype(np.int64) + 1
@@ -188,19 +200,20 @@ def scan(docs: DataFrame, step: int, active, bits: int, share: int) -> DataFrame
                          "counts": counts.astype("<i8").tobytes(), "slots": slots})
         return pa.Table.from_pylist(rows, schema=ARROW)
 
-    return map_chunks(docs, emit, COUNTS).groupBy("part").applyInArrow(add, COUNTS)
+    return map_chunks(docs, emit, COUNTS, active).groupBy("part").applyInArrow(add, COUNTS)
 
 
 def frequent(counts: DataFrame, shared: np.ndarray, least: int) -> DataFrame:
     """Phrases with ``least`` occurrences in all scans together: length, key, count."""
-    likely = counts.sparkSession.sparkContext.broadcast(shared)
+    places = Places(counts.sparkSession, shared)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Only what reached its share in some shard can have reached the whole."""
+        likely = places.table() > 0
         for batch in batches:
             for row in batch.to_pylist():
                 keys, numbers = from_planes(row["keys"]), np.frombuffer(row["counts"], dtype="<i8")
-                keep = likely.value[slot(keys)]
+                keep = likely[slot(keys)]
                 row |= {"keys": planes(keys[keep]), "counts": numbers[keep].tobytes(), "slots": None}
                 yield pa.RecordBatch.from_pylist([row], schema=ARROW)
 
@@ -226,12 +239,12 @@ def spelled(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrases`` (length, key, count) with lang and phrase."""
     table = np.zeros(1 << SLOT_BITS, dtype=bool)
     table[marked(phrases)] = True
-    likely = docs.sparkSession.sparkContext.broadcast(table)
+    places = Places(docs.sparkSession, table)
 
-    def emit(chunk: Chunk) -> Iterator[pa.RecordBatch]:
+    def emit(chunk: Chunk, likely: np.ndarray) -> Iterator[pa.RecordBatch]:
         for length in range(2, LONGEST + 1):
             hashes = chunk.hashes_of(length)
-            place = np.flatnonzero(chunk.whole(length) & likely.value[slot(hashes)])
+            place = np.flatnonzero(chunk.whole(length) & (likely[slot(hashes)] > 0))
             keys, first = np.unique(hashes[place], return_index=True)
             words = chunk.words
             names = [b" ".join([words[n] for n in chunk.at[p:p + length]]) for p in place[first].tolist()]
@@ -239,7 +252,7 @@ def spelled(docs: DataFrame, phrases: DataFrame) -> DataFrame:
                        pa.array([chunk.lang] * len(keys), pa.string()), pa.array(names, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["length", "key", "lang", "phrase"])
 
-    names = map_chunks(docs, emit, "length int, key long, lang string, phrase string")
+    names = map_chunks(docs, emit, "length int, key long, lang string, phrase string", places)
     return names.groupBy("length", "key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase")).join(
         phrases, ["length", "key"])
 
@@ -262,7 +275,7 @@ def count_phrases(spark: SparkSession, docs: DataFrame, least: int = LEAST) -> t
         shard = docs.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == step % SHARDS)
         new = []
         if step:
-            active = spark.sparkContext.broadcast(reached)
+            active = Places(spark, reached)
             scans.append(stored(spark, scan(shard, step, active, bits, share), "phrases"))
             for row in scans[-1].select("length", "slots").toLocalIterator():
                 places = np.frombuffer(row["slots"], dtype="<u4")
