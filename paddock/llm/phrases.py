@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,57 +38,80 @@ TOP = 2000
 SHARDS = 3
 SLOT_BITS = 25  # places in the table of active phrases
 NEVER = 255
-CHUNK = 2_000_000  # words that a task counts at a time
+CHUNK = 12_000_000  # bytes of text that a task counts at a time
 PART = 2_000_000  # words whose counts a task adds up
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # not part of any UTF-8 text
 TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
+BLOCK_BYTES = 1_000_000  # of text hashed at once
+
+_random = np.random.default_rng(40127)
+BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+PLACE_VALUES = _random.integers(1, 1 << 63, 4096, dtype=np.uint64) | np.uint64(1)
 
 COUNTS = "part int, length int, keys binary, counts binary, slots binary"
 
 
-def words_and_breaks(data: bytes) -> list[bytes]:
-    """The words of a text in lower case, with ``BREAK`` where a phrase can't go on."""
-    return (data.lower().translate(TO_BREAK) + BREAK).replace(BREAK, b" " + BREAK + b" ").split()
+def hashed_words(data: bytes) -> tuple[np.ndarray, ...]:
+    """Start, end, hash and piece of every word; words of a piece follow each other without a break."""
+    text = np.frombuffer(data, dtype=np.uint8)
+    breaks = text == BREAK[0]
+    inside = ~(breaks | (text == 32) | (text == 9))
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts, ends, np.zeros(0, np.uint64), starts
+    first = np.cumsum(ends - starts) - (ends - starts)
+    letters = text[inside]
+    place = (np.arange(len(letters)) - np.repeat(first, ends - starts)) % len(PLACE_VALUES)
+    hashes = np.add.reduceat(BYTE_VALUES[letters] * PLACE_VALUES[place], first)
+    return starts, ends, mixed(hashes), np.searchsorted(np.flatnonzero(breaks), starts)
 
 
 class Chunk:
-    """Texts of one language as numbers of their words; 0 is a break."""
+    """Texts of one language, and the hashes of their words."""
 
     def __init__(self, lang: str):
         self.lang = lang
-        self.numbers: dict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.numbers[BREAK]
-        self.texts: list[np.ndarray] = []
+        self.blocks: list[list[bytes]] = [[]]
+        self.size = 0
 
-    def add(self, data: bytes) -> int:
-        words = words_and_breaks(data)
-        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words)))
-        return len(words)
+    def add(self, text: bytes) -> None:
+        self.blocks[-1].append(text)
+        self.size += len(text)
+        if self.size >= BLOCK_BYTES * len(self.blocks):
+            self.blocks.append([])
 
     def finish(self) -> None:
-        self.at = np.concatenate([[0], *self.texts])
-        prefix = self.lang.encode() + BREAK
-        self.words = list(self.numbers)
-        self.hashes = np.array([xxh3_64_intdigest(prefix + w) for w in self.words], dtype=np.uint64)
-
-    def hashes_of(self, length: int) -> np.ndarray:
-        """Hash of the phrase of ``length`` words that starts at each place, breaks or not."""
-        hashes = self.hashes[self.at]
-        found = hashes
-        for ahead in range(1, length):
-            found = mixed(found[:-1] * STEP + hashes[ahead:])
-        return found
-
-    def whole(self, length: int) -> np.ndarray:
-        """True at each place where ``length`` words follow without a break."""
-        word = self.at > 0
-        found = word
-        for ahead in range(1, length):
-            found = found[:-1] & word[ahead:]
-        return found
+        """Find and hash the words, for which the texts are in lower case."""
+        found, blocks, before = [], [], 0
+        for block in self.blocks:
+            data = (BREAK.join(block) + BREAK).lower().translate(TO_BREAK)
+            starts, ends, hashes, piece = hashed_words(data)
+            found.append((starts + before, ends + before, hashes, piece + before))
+            blocks.append(data)
+            before += len(data)
+        self.data = b"".join(blocks)
+        self.starts, self.ends, hashes, self.pieces = map(np.concatenate, zip(*found))
+        self.hashes = mixed(hashes ^ np.uint64(xxh3_64_intdigest(self.lang.encode())))
+
+    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the hash of the phrase from each word on, and whether it has no break."""
+        found = self.hashes
+        for length in range(1, LONGEST + 1):
+            if length > 1:
+                found = mixed(found[:-1] * STEP + self.hashes[length - 1:])
+            yield length, found, self.pieces[:len(found)] == self.pieces[length - 1:]
+
+    def spell(self, places: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words at ``places``, with single spaces."""
+        data = self.data
+        ends = self.ends[places + length - 1].tolist()
+        texts = [data[a:b] for a, b in zip(self.starts[places].tolist(), ends)]
+        if length > 1:
+            texts = [b" ".join(t.split()) for t in texts]
+        return pa.array(texts, pa.binary()).cast(pa.string())
 
 
 def slot(hashes: np.ndarray) -> np.ndarray:
@@ -134,7 +156,9 @@ def map_chunks(docs: DataFrame, emit: Callable[..., Iterator[pa.RecordBatch]], s
                 name = lang.as_py()
                 if name not in chunks:
                     chunks[name] = Chunk(name)
-                size += chunks[name].add(text.as_py())
+                data = text.as_py()
+                chunks[name].add(data)
+                size += len(data)
                 if size >= CHUNK:
                     yield from emitted()
                     size = 0
@@ -146,23 +170,23 @@ def map_chunks(docs: DataFrame, emit: Callable[..., Iterator[pa.RecordBatch]], s
 def count_words(docs: DataFrame) -> DataFrame:
     """Occurrences of every word: lang, phrase, key, count."""
     def emit(chunk: Chunk) -> Iterator[pa.RecordBatch]:
-        counts = np.bincount(chunk.at, minlength=len(chunk.words))[1:]
-        words = pa.array(chunk.words[1:], pa.binary()).cast(pa.string())
-        columns = [pa.array([chunk.lang] * len(words), pa.string()), words,
-                   pa.array(chunk.hashes[1:].view(np.int64)), pa.array(counts)]
+        keys, first, counts = np.unique(chunk.hashes, return_index=True, return_counts=True)
+        columns = [pa.array([chunk.lang] * len(keys), pa.string()), chunk.spell(first, 1), pa.array(keys.view(np.int64)),
+                   pa.array(counts)]
         yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key", "count"])
 
     counts = map_chunks(docs, emit, "lang string, phrase string, key long, count long")
     return counts.groupBy("lang", "phrase", "key").agg(F.sum("count").alias("count"))
 
 
-def packed(length: int, hashes: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[dict]:
+def packed(length: int, hashes: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """Counts of phrases with sorted hashes, cut by the first bits of these."""
     part = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), dtype=np.int64)
     numbers, starts = np.unique(part, return_index=True)
     for number, start, end in zip(numbers.tolist(), starts, [*starts[1:], len(part)]):
-        yield {"part": number, "length": length, "keys": planes(hashes[start:end]),
+        row = {"part": number, "length": length, "keys": planes(hashes[start:end]),
                "counts": counts[start:end].astype("<i8").tobytes(), "slots": None}
+        yield pa.RecordBatch.from_pylist([row], schema=ARROW)
 
 
 ARROW = pa.schema([("part", pa.int32()), ("length", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
@@ -183,13 +207,14 @@ def summed(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
 def scan(docs: DataFrame, step: int, active: Places, bits: int, share: int) -> DataFrame:
     """Counts of the phrases that are active in this scan, with the places of those that reach their share."""
     def emit(chunk: Chunk, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for length in range(2, LONGEST + 1):
-            inner = reached[slot(chunk.hashes_of(length - 1))]  # the scan in which each shorter phrase got there
-            first = np.maximum(inner[:-1], inner[1:]).astype(np.int64) + 1
-            due = chunk.whole(length) & (first <= step) & (step < first + SHARDS)
-            keys, counts = np.unique(chunk.hashes_of(length)[due], return_counts=True)
-            for row in packed(length, keys, counts, bits):
-                yield pa.RecordBatch.from_pylist([row], schema=ARROW)
+        inner = None
+        for length, hashes, whole in chunk.phrases():
+            if length > 1:
+                first = np.maximum(inner[:-1], inner[1:]).astype(np.int64) + 1
+                keys, counts = np.unique(hashes[whole & (first <= step) & (step < first + SHARDS)], return_counts=True)
+                yield from packed(length, keys, counts, bits)
+            if length < LONGEST:
+                inner = reached[slot(hashes)]  # the scan in which each phrase reached its share
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
         rows = []
@@ -242,14 +267,13 @@ def spelled(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     places = Places(docs.sparkSession, table)
 
     def emit(chunk: Chunk, likely: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for length in range(2, LONGEST + 1):
-            hashes = chunk.hashes_of(length)
-            place = np.flatnonzero(chunk.whole(length) & (likely[slot(hashes)] > 0))
-            keys, first = np.unique(hashes[place], return_index=True)
-            words = chunk.words
-            names = [b" ".join([words[n] for n in chunk.at[p:p + length]]) for p in place[first].tolist()]
+        for length, hashes, whole in chunk.phrases():
+            if length == 1:
+                continue
+            places = np.flatnonzero(whole & (likely[slot(hashes)] > 0))
+            keys, first = np.unique(hashes[places], return_index=True)
             columns = [pa.array([length] * len(keys), pa.int32()), pa.array(keys.view(np.int64)),
-                       pa.array([chunk.lang] * len(keys), pa.string()), pa.array(names, pa.binary()).cast(pa.string())]
+                       pa.array([chunk.lang] * len(keys), pa.string()), chunk.spell(places[first], length)]
             yield pa.RecordBatch.from_arrays(columns, names=["length", "key", "lang", "phrase"])
 
     names = map_chunks(docs, emit, "length int, key long, lang string, phrase string", places)

@@ -34,7 +34,8 @@ def brute_force(docs, top):
 
 
 def test_collocations_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "CHUNK", 500)
+    monkeypatch.setattr(phrases, "CHUNK", 3000)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 700)
     monkeypatch.setattr(phrases, "PART", 300)
     rng = random.Random(3)
     word = lambda: rng.choice(["The", "red", "fox", "Él", "ran", "home", "x\u00a0y", "é", "far"] + [f"w{i}" for i in range(60)])
