@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -229,7 +230,7 @@ def scan(docs: DataFrame, step: int, active: Places, bits: int, share: int) -> D
 
 
 def frequent(counts: DataFrame, shared: np.ndarray, least: int) -> DataFrame:
-    """Phrases with ``least`` occurrences in all scans together: length, key, count."""
+    """Phrases with ``least`` occurrences in all scans together, and the shard that holds the fewest."""
     places = Places(counts.sparkSession, shared)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,18 +241,26 @@ def frequent(counts: DataFrame, shared: np.ndarray, least: int) -> DataFrame:
                 keys, numbers = from_planes(row["keys"]), np.frombuffer(row["counts"], dtype="<i8")
                 keep = likely[slot(keys)]
                 row |= {"keys": planes(keys[keep]), "counts": numbers[keep].tobytes(), "slots": None}
-                yield pa.RecordBatch.from_pylist([row], schema=ARROW)
+                yield pa.RecordBatch.from_pylist([row], schema=ARROW.append(pa.field("shard", pa.int32())))
 
     def add(table: pa.Table) -> pa.Table:
         found = []
         for length in range(2, LONGEST + 1):
-            keys, numbers = summed(table, length)
-            keep = numbers >= least
+            rows = [r for r in table.to_pylist() if r["length"] == length]
+            keys = np.concatenate([np.zeros(0, np.uint64), *(from_planes(r["keys"]) for r in rows)])
+            numbers = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], dtype="<i8") for r in rows)])
+            shards = np.repeat([r["shard"] for r in rows], [len(r["keys"]) // 8 for r in rows]).astype(np.int32)
+            order = np.lexsort((numbers, keys))
+            keys, first = np.unique(keys[order], return_index=True)
+            totals = np.add.reduceat(numbers[order], first) if len(first) else numbers
+            keep = totals >= least
             found.append(pa.table({"length": pa.array(np.full(keep.sum(), length, dtype=np.int32)),
-                                   "key": pa.array(keys[keep].view(np.int64)), "count": pa.array(numbers[keep])}))
+                                   "key": pa.array(keys[keep].view(np.int64)), "count": pa.array(totals[keep]),
+                                   "shard": pa.array(shards[order][first][keep])}))
         return pa.concat_tables(found)
 
-    return counts.mapInArrow(sift, COUNTS).groupBy("part").applyInArrow(add, "length int, key long, count long")
+    likely = counts.mapInArrow(sift, COUNTS + ", shard int")
+    return likely.groupBy("part").applyInArrow(add, "length int, key long, count long, shard int")
 
 
 def marked(keys: DataFrame) -> np.ndarray:
@@ -261,26 +270,41 @@ def marked(keys: DataFrame) -> np.ndarray:
 
 
 def spelled(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` (length, key, count) with lang and phrase."""
-    table = np.zeros(1 << SLOT_BITS, dtype=bool)
-    table[marked(phrases)] = True
+    """``phrases`` (length, key, count, shard) with lang and phrase.
+
+    A phrase is read in one shard only, that where it is rarest.  Two places in
+    the table, from either end of its hash, let few others pass.
+    """
+    ends = F.array(F.shiftrightunsigned("key", 64 - SLOT_BITS), F.col("key").bitwiseAND((1 << SLOT_BITS) - 1))
+    marks = phrases.select(F.explode(ends.cast("array<int>")).alias("slot"), "shard").distinct().toArrow()
+    table = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
+    np.bitwise_or.at(table, marks.column(0).to_numpy(), np.left_shift(1, marks.column(1).to_numpy()).astype(np.uint8))
     places = Places(docs.sparkSession, table)
 
-    def emit(chunk: Chunk, likely: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for length, hashes, whole in chunk.phrases():
-            if length == 1:
-                continue
-            places = np.flatnonzero(whole & (likely[slot(hashes)] > 0))
-            keys, first = np.unique(hashes[places], return_index=True)
-            columns = [pa.array([length] * len(keys), pa.int32()), pa.array(keys.view(np.int64)),
-                       pa.array([chunk.lang] * len(keys), pa.string()), chunk.spell(places[first], length)]
-            yield pa.RecordBatch.from_arrays(columns, names=["length", "key", "lang", "phrase"])
-
-    names = map_chunks(docs, emit, "length int, key long, lang string, phrase string", places)
+    def names_in(shard: int) -> DataFrame:
+        def emit(chunk: Chunk, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+            likely = (table >> shard) & 1
+            for length, hashes, whole in chunk.phrases():
+                if length == 1:
+                    continue
+                low = (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+                at = np.flatnonzero(whole & (likely[slot(hashes)] & likely[low] > 0))
+                keys, first = np.unique(hashes[at], return_index=True)
+                columns = [pa.array([length] * len(keys), pa.int32()), pa.array(keys.view(np.int64)),
+                           pa.array([chunk.lang] * len(keys), pa.string()), chunk.spell(at[first], length)]
+                yield pa.RecordBatch.from_arrays(columns, names=["length", "key", "lang", "phrase"])
+
+        return map_chunks(shard_of(docs, shard), emit, "length int, key long, lang string, phrase string", places)
+
+    names = reduce(DataFrame.union, map(names_in, range(SHARDS)))
     return names.groupBy("length", "key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase")).join(
         phrases, ["length", "key"])
 
 
+def shard_of(docs: DataFrame, number: int) -> DataFrame:
+    return docs.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == number)
+
+
 def count_phrases(spark: SparkSession, docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """All phrases with ``least`` occurrences (lang, phrase, length, count), and the number of words of each lang.
 
@@ -296,12 +320,13 @@ def count_phrases(spark: SparkSession, docs: DataFrame, least: int = LEAST) -> t
     words, scans = [], []
     step = last = 0
     while step <= last:
-        shard = docs.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == step % SHARDS)
+        shard = shard_of(docs, step % SHARDS)
         new = []
         if step:
             active = Places(spark, reached)
-            scans.append(stored(spark, scan(shard, step, active, bits, share), "phrases"))
-            for row in scans[-1].select("length", "slots").toLocalIterator():
+            counts = stored(spark, scan(shard, step, active, bits, share), "phrases")
+            scans.append(counts.withColumn("shard", F.lit(step % SHARDS)))
+            for row in counts.select("length", "slots").toLocalIterator():
                 places = np.frombuffer(row["slots"], dtype="<u4")
                 shared[places] = True
                 if row["length"] < LONGEST:
@@ -317,18 +342,11 @@ def count_phrases(spark: SparkSession, docs: DataFrame, least: int = LEAST) -> t
             last = step + SHARDS
         last = max(last, SHARDS - 1)
         step += 1
-    all_words = words[0]
-    for more in words[1:]:
-        all_words = all_words.union(more)
+    all_words = reduce(DataFrame.union, words)
     total = all_words.groupBy("lang").agg(F.sum("count").alias("n"))
     single = all_words.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     single = single.select("lang", "phrase", F.lit(1).alias("length"), "count")
-    if not scans:
-        return single, total
-    counts = scans[0]
-    for more in scans[1:]:
-        counts = counts.union(more)
-    longer = stored(spark, frequent(counts, shared, least), "frequent")
+    longer = stored(spark, frequent(reduce(DataFrame.union, scans), shared, least), "frequent")
     return single.union(spelled(docs, longer).select("lang", "phrase", "length", "count")), total
 
 
