@@ -26,8 +26,8 @@ REPORT_LAP_TIME = (30.0, 200.0)       # closed, tags instead of dropping
 JOINED_LAP_TIME = (10.0, 200.0)       # open
 
 
-def standardize_laps(laps: DataFrame) -> DataFrame:
-    """Standard labels and types for stored laps, without dropping rows."""
+def standardize_laps(laps: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Standard labels and types for stored laps, without dropping rows; ``keep`` names columns carried along."""
     return laps.select(
         F.col("year").cast("int").alias("year"),
         F.col("gp_name"),
@@ -42,6 +42,7 @@ def standardize_laps(laps: DataFrame) -> DataFrame:
         T.status_text(F.col("track_status").cast("string")).alias("track_status"),
         F.col("is_pb").cast("boolean").alias("is_pb"),
         F.col("timestamp_utc"),
+        *keep,
     )
 
 
@@ -61,14 +62,14 @@ def lap_rule_failed(strict: bool = True) -> Column:
             .when(status.isNotNull() & ~status.isin(*allowed), F.lit("track_status")))
 
 
-def clean_laps(laps: DataFrame, strict: bool = True) -> tuple[DataFrame, DataFrame]:
+def clean_laps(laps: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Clean stored laps.
 
-    Returns the kept rows (13 lap columns) and a funnel: rows in, rows
-    dropped by each rule in order, and rows out.
+    Returns the kept rows (13 lap columns and those named by ``keep``) and a
+    funnel: rows in, rows dropped by each rule in order, and rows out.
     """
-    tagged = standardize_laps(laps).withColumn("_rule", lap_rule_failed(strict))
-    kept = tagged.where(F.col("_rule").isNull()).select(*CLEAN_LAP_COLUMNS)
+    tagged = standardize_laps(laps, keep).withColumn("_rule", lap_rule_failed(strict))
+    kept = tagged.where(F.col("_rule").isNull()).select(*CLEAN_LAP_COLUMNS, *keep)
     return kept, filter_funnel(tagged, "_rule", ["compound", "lap_time", "track_status"])
 
 
@@ -116,6 +117,14 @@ def normalize_nulls(df: DataFrame, tokens=T.NULL_TOKENS) -> DataFrame:
     return df.select(*out)
 
 
+def near_best(laps: DataFrame, session: list[str], slack_s: float = 8.0) -> DataFrame:
+    """Laps at most ``slack_s`` above the shortest of their session, compared to the microsecond."""
+    time = F.round(F.col("lap_time_s") * 1_000_000)
+    best = laps.groupBy(*[F.col(k).alias(f"_{k}") for k in session]).agg((F.min(time) + slack_s * 1_000_000).alias("_most"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in session]
+    return laps.join(best, same).where(time <= F.col("_most")).select(*laps.columns)
+
+
 def top_per_key(df: DataFrame, keys: list[str], order: list[Column], largest: bool = True) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order``.
 

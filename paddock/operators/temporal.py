@@ -60,17 +60,20 @@ def pad_windows(sessions: DataFrame, start: str = "start_utc", before_h: float =
 
 def rebuild_timestamps(laps: DataFrame, keys: list[str], ts: str = "timestamp_utc",
                        order: tuple[str, ...] = ("lap_number", "driver"),
-                       out: str = "rebuilt_utc") -> DataFrame:
+                       out: str = "rebuilt_utc", clock_by: str | None = None) -> DataFrame:
     """Per-lap clock for sessions whose stamps are all equal or all null.
 
     Each lap gets the anchor (the shared stamp, or the epoch) plus the sum
     of lap times of the session's earlier rows in ``order``, null or NaN
     counting as 0.  Other sessions keep their stamps, and rows with a null
-    key pass through unchanged.
+    key pass through unchanged.  With ``clock_by``, such as the driver, each
+    of its values has a clock of its own, of lap times in whole microseconds.
     """
     w_all = Window.partitionBy(*keys)
     lap_us = F.coalesce(T.finite("lap_time_s") * _US, F.lit(0.0))
-    w_run = (Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_last() for o in order])
+    if clock_by:
+        lap_us = F.round(lap_us)
+    w_run = (Window.partitionBy(*keys, *([clock_by] if clock_by else [])).orderBy(*[F.col(o).asc_nulls_last() for o in order])
              .rowsBetween(Window.unboundedPreceding, -1))
     null_key = F.lit(False)
     for k in keys:

@@ -32,12 +32,11 @@ LAP_KEY_FORMS = {"gp_name": T.norm_key, "session": T.audit_session}
 WEATHER_KEY_FORMS = {"circuit_id": T.norm_key}
 
 
-def raw_lap_rows(raw: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Landed provider laps as stored-lap rows, one per key.
+def timed_laps(raw: DataFrame) -> DataFrame:
+    """Landed provider laps worth storing, repeated rows included.
 
     Pit laps go; within each archive file only laps at most 8 s slower than
-    the file's fastest stay (all stay when the file has no time).  Each lap
-    is stamped with its session's scheduled start.
+    the file's fastest stay (all stay when the file has no time).
     """
     parts = F.split(F.col("archive_path"), "/")
     laps = raw.select(
@@ -53,13 +52,18 @@ def raw_lap_rows(raw: DataFrame, schedule: DataFrame) -> DataFrame:
         T.null_if_token("PitInTime", ("",)).alias("_pit_in"))
     laps = laps.where(F.col("_pit_out").isNull() & F.col("_pit_in").isNull()).drop("_pit_out", "_pit_in")
     best = laps.groupBy("archive_path").agg(F.min("lap_time_s").alias("_best"))
-    laps = laps.join(best, "archive_path").where(
-        F.col("_best").isNull() | (F.col("lap_time_s") <= F.col("_best") + BEST_LAP_DELTA_S))
+    return laps.join(best, "archive_path").where(
+        F.col("_best").isNull() | (F.col("lap_time_s") <= F.col("_best") + BEST_LAP_DELTA_S)).drop("_best", "archive_path")
+
+
+def raw_lap_rows(raw: DataFrame, schedule: DataFrame) -> DataFrame:
+    """``timed_laps`` as stored-lap rows, one per key, each stamped with its session's scheduled start."""
+    laps = timed_laps(raw)
     starts = (schedule_starts(schedule)
               .select(F.col("year").alias("_sy"), "_sg", "_ss", F.col("start_utc").alias("timestamp_utc")))
     cond = ((laps["year"] == starts["_sy"]) & (T.norm_key(laps["gp_name"]) == starts["_sg"])
             & (T.audit_session(laps["session"]) == starts["_ss"]))
-    laps = laps.join(starts, cond, "left").drop("_sy", "_sg", "_ss", "_best", "archive_path")
+    laps = laps.join(starts, cond, "left").drop("_sy", "_sg", "_ss")
     laps = laps.withColumn("source", F.lit(LAP_SOURCE)).select(*LAP_COLUMNS)
     keys = [f"_key_{k}" for k in LAP_KEY]
     keyed = laps.select("*", *[(LAP_KEY_FORMS[k](F.col(k)) if k in LAP_KEY_FORMS else F.col(k))

@@ -39,9 +39,19 @@ def laps_with_weather(laps: DataFrame, weather: DataFrame, circuits: DataFrame,
                       how: str = "inner", direction: str = "nearest",
                       tolerance_s: float = JOIN_TOLERANCE_S) -> DataFrame:
     """Clean laps with a circuit, each with its as-of weather reading."""
+    return with_readings(laps_on_circuits(laps, circuits), weather, how, direction, tolerance_s)
+
+
+def laps_on_circuits(laps: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Clean laps whose event has a circuit, with its id."""
     clean, _ = clean_laps(laps)
-    mapped = attach_circuit(clean, "gp_name", circuits).where(F.col("circuit_id").isNotNull())
-    mapped = mapped.withColumn("_ck", T.norm_key("circuit_id"))
+    return attach_circuit(clean, "gp_name", circuits).where(F.col("circuit_id").isNotNull())
+
+
+def with_readings(laps: DataFrame, weather: DataFrame, how: str = "inner", direction: str = "nearest",
+                  tolerance_s: float = JOIN_TOLERANCE_S) -> DataFrame:
+    """Laps with a ``circuit_id``, each with its as-of weather reading."""
+    mapped = laps.withColumn("_ck", T.norm_key("circuit_id"))
     wx = weather_for_join(weather, WEATHER_JOIN_COLS)
     out = asof_join(mapped, wx, ["_ck"], "timestamp_utc", "timestamp_utc", WEATHER_JOIN_COLS,
                     tolerance_s=tolerance_s, direction=direction, how=how,
