@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,24 +46,36 @@ LAP_HEADERS = {
 }
 
 
+# Headers above that are used only where no other one is there, since they may name something else.
+STAND_INS = {"circuit_id", "circuit_name", "circuit", "venue", "type"}
+
+
 def with_lap_headers(laps: DataFrame) -> DataFrame:
     """``laps`` with the columns of ``LAP_HEADERS`` under their stored names.
 
-    A column that is there stays as it is.  An absent one is taken from the
-    first other header found; failing that, the year comes from the timestamp,
-    and event and session get a placeholder so that laps can still be grouped.
+    Where several headers stand for one column, each row takes the first value
+    that is there.  A year, event or session without any value counts as absent:
+    the year then comes from the timestamp, and event and session get a
+    placeholder so that laps can still be grouped.
     """
-    present = {c.lower() for c in laps.columns}
+    present = {c.lower(): c for c in laps.columns}
+    merged = {}
     for name, others in LAP_HEADERS.items():
-        if name not in present:
-            other = next((o for o in others if o.lower() in present), None)
-            if other:
-                laps = laps.withColumn(name, F.col(other))
+        same = [present[h.lower()] for h in [name, *others] if h.lower() in present]
+        same = [c for c in same if c.lower() not in STAND_INS] or same[:1]
+        if same and same != [name]:
+            one_type = len({laps.schema[c].dataType for c in same}) == 1
+            merged[name] = F.coalesce(*[F.col(c) if one_type else F.col(c).cast("string") for c in same])
+    laps = laps.withColumns(merged)
     found = {c.lower() for c in laps.columns}
-    if "year" not in found and "timestamp_utc" in found:
+    keys = [k for k in ("year", "gp_name", "session") if k in found]
+    filled = [F.col(k).isNotNull() for k in keys]
+    if keys and laps.where(reduce(and_, filled)).isEmpty():
+        keys = [k for k, there in zip(keys, filled) if not laps.where(there).isEmpty()]
+    if "year" not in keys and "timestamp_utc" in found:
         laps = laps.withColumn("year", F.year("timestamp_utc"))
     for name, unknown in (("gp_name", "UNKNOWN_GP"), ("session", "UNKNOWN_SESSION")):
-        if name not in found:
+        if name not in keys:
             laps = laps.withColumn(name, F.lit(unknown))
     return laps.withColumn("year", F.col("year").try_cast("int")) if "year" not in present else laps
 
