@@ -112,3 +112,10 @@ def parse_double(c: str | Column) -> Column:
 def parse_int(c: str | Column) -> Column:
     """Parse text as an integer through double, so ``3.0`` reads as 3."""
     return parse_double(c).try_cast("int")
+
+
+def json_value(c: str | Column) -> Column:
+    """The value of a text that is one complete JSON value; null for cut-off text or anything before or after it."""
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
+    values = F.try_variant_get(whole, "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))

@@ -47,8 +47,8 @@ def forecast(laps: DataFrame) -> DataFrame:
 
     A lap time is the mean of the event, plus what the driver is faster or
     slower there, plus the effect of the compound, plus a linear effect of how
-    tyre age and weather differ from the event's first two sessions.  Whatever
-    is unknown counts as no difference.  Events without FP1 and FP2 laps have
+    tyre age and weather differ from the event's first two sessions, as far as
+    these have seen the like.  Whatever is unknown counts as no difference.  Events without FP1 and FP2 laps have
     no forecast.
     """
     seen = F.col("session") != "FP3"
@@ -58,8 +58,12 @@ def forecast(laps: DataFrame) -> DataFrame:
         return F.when(seen, value)
 
     rows = laps.withColumn("event_s", F.avg(earlier(F.col("lap_time_s"))).over(event)).where("event_s is not null")
-    usual = {c: F.avg(earlier(T.finite(c))).over(event) for c in CONDITIONS}
-    offsets = {f"d_{c}": F.coalesce(T.finite(c) - usual[c], F.lit(0.0)) for c in CONDITIONS}
+
+    def offset(c: str) -> F.Column:
+        low, usual, high = (f(earlier(T.finite(c))).over(event) for f in (F.min, F.avg, F.max))
+        return F.coalesce(F.when(T.finite(c).isNotNull(), F.least(F.greatest(T.finite(c), low), high) - usual), F.lit(0.0))
+
+    offsets = {f"d_{c}": offset(c) for c in CONDITIONS}
     rows = rows.withColumns(offsets).withColumn("d_wear", F.col("d_tyre_age_laps") * F.coalesce("tyre_stress", F.lit(0.0)))
     driver = Window.partitionBy(*EVENT, "driver")
     ahead = F.sum(earlier(F.col("lap_time_s") - F.col("event_s"))).over(driver)

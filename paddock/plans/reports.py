@@ -19,7 +19,7 @@ MARGIN = "60 minutes"
 
 def run_history_of(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The collection runs in the lines of run logs, and the lines that are not one complete JSON object."""
-    parsed = log.withColumn("_run", F.try_parse_json("line"))
+    parsed = log.withColumn("_run", T.json_value("line"))
     whole = F.coalesce(F.schema_of_variant("_run").startswith("OBJECT"), F.lit(False))
 
     def field(name: str, kind: str):

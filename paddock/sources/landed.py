@@ -97,13 +97,12 @@ def realign_weather_lines(lines: DataFrame, suffix: str = "weather_conditions.cs
 
 
 def parses_as_json(body: str | Column) -> Column:
-    """True when the text is a complete JSON object."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b).isNotNull()
+    """True when the text is one complete JSON value."""
+    return T.json_value(body).isNotNull()
 
 
 def accepted_payloads(payloads: DataFrame, source: str | None = None) -> DataFrame:
-    """Payloads with HTTP 200 and a body that parses as a JSON object."""
+    """Payloads with HTTP 200 and a body that parses as JSON."""
     ok = (F.col("status") == 200) & parses_as_json("body")
     if source is not None:
         ok = ok & (F.col("source") == source)

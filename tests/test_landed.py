@@ -51,3 +51,11 @@ def test_weather_without_circuit_or_time_is_set_aside(spark):
         row("oak", None, 7.0, None)], schema))
     assert {(r.circuit_id, r.temp_c) for r in usable.collect()} == {("oak", 3.0), ("elm", 4.0)}
     assert sorted(r.temp_c for r in aside.collect()) == [5.0, 6.0, 7.0, 7.0]
+
+
+def test_only_one_complete_json_value_counts(spark):
+    # Bodies made up for the test, some cut off or followed by more.
+    bodies = {'{"a": 1}': True, " [1] ": True, "3": True, "{}": True, '{"a": 1} x': False, '{"a": 1}{"b": 2}': False,
+              "1, 2": False, '{"a": ': False, "<html>": False, "": False, None: False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", landed.parses_as_json("body").alias("ok"))
+    assert {r.body: r.ok for r in rows.collect()} == bodies
