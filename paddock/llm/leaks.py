@@ -9,6 +9,7 @@ bits of an integer.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -44,6 +45,9 @@ def nearest_end(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
+WORD_BYTE = re.compile(rb"[0-9a-z\x80-\xff]{2}")  # two bytes of one word, in lower case
+
+
 class LeakFinder:
     """Finds the given items (numbered texts) with one edit allowed per ``BYTES_PER_EDIT`` bytes."""
 
@@ -69,21 +73,31 @@ class LeakFinder:
         if not len(self.pieces):
             return
         data = data.lower()
-        checked: dict[int, int] = {}  # per item, up to where its beginnings have been checked
+        tried: set[tuple[int, int]] = set()
+        last_found: dict[int, tuple[int, int]] = {}  # per item, the stretch of beginnings that its last match settles
         for last, places in self.pieces.iter(data.decode("latin-1")):
             for number, offset in places:
                 item = self.items[number]
                 budget = len(item) // BYTES_PER_EDIT
                 start = last + 1 - offset
-                if start <= checked.get(number, -1 - len(item)):
+                low, high = last_found.get(number, (0, 0))
+                if low <= start < high or (number, start) in tried:
                     continue
-                low, high = max(0, start - budget), start + len(item) + 2 * budget
+                tried.add((number, start))
+                low, high = max(0, start - budget), max(0, start + len(item) + 2 * budget)
                 edits, end = nearest_end(item, data[low:high])
-                checked[number] = start + budget
-                if edits <= budget:
-                    _, back = nearest_end(item[::-1], data[max(0, low - budget):low + end][::-1])
-                    yield number, edits, low + end - back, low + end
-                    checked[number] = max(checked[number], low + end - 1)
+                if edits > budget:
+                    continue
+                _, back = nearest_end(item[::-1], data[max(0, low - budget):low + end][::-1])
+                found, end = low + end - back, low + end
+                if budget or stands_alone(data, found, end):
+                    yield number, edits, found, end
+                    last_found[number] = (found - budget, end)
+
+
+def stands_alone(data: bytes, start: int, end: int) -> bool:
+    """Whether no word reaches across ``start`` or ``end``."""
+    return not (WORD_BYTE.match(data[start - 1:start + 1]) if start else None) and not WORD_BYTE.match(data[end - 1:end + 1])
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +120,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
     """Every place where an item of ``items`` (item_id, text) stands in a text of ``docs``.
 
     Returns doc_id, item_id, edits, start and end (bytes of the UTF-8 text).
-    One edit is allowed per 20 bytes of an item.  Null and empty texts and
+    One edit is allowed per 20 bytes of an item; shorter items must stand there
+    unchanged and as whole words, so ``the`` isn't found in ``other``.  Null and empty texts and
     items match nothing; repeated documents are each reported.
     """
     schema = docs.select("doc_id").schema

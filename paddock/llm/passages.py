@@ -36,13 +36,14 @@ ARROW = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("docs", pa.bina
 
 
 class Suffixes:
-    """All suffixes of some texts that have ``LENGTH`` words or more, with the hashes of their beginnings."""
+    """The suffixes of some texts that have ``LENGTH`` words or more, with the hashes of their beginnings."""
 
-    def __init__(self, docs: list[int], texts: list[bytes]):
+    def __init__(self, docs: list[int], texts: list[bytes], every: int):
         data = (BREAK.join(texts) + BREAK).translate(BLANKS)
         _, _, self.hashes, piece = hashed_words(data)
         first = np.searchsorted(piece, piece)
         self.at = np.flatnonzero(piece[:len(piece) - LENGTH + 1] == piece[LENGTH - 1:]) if len(piece) >= LENGTH else piece[:0]
+        self.at = self.at[::every]
         self.docs = np.array(docs, dtype=np.int64)[piece[self.at]]
         self.starts = self.at - first[self.at]
 
@@ -68,8 +69,8 @@ def place(hashes: np.ndarray, size: int) -> np.ndarray:
     return (hashes % np.uint64(size)).astype(np.int64)
 
 
-def map_suffixes(docs: DataFrame, emit, schema: str) -> DataFrame:
-    """``emit`` applied to the suffixes of ``docs`` (doc_id, text), in chunks of bounded size."""
+def map_suffixes(docs: DataFrame, emit, schema: str, every: int = 1) -> DataFrame:
+    """``emit`` applied to the suffixes of ``docs`` (doc_id, text), or to some of them, in chunks of bounded size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, size = [], [], 0
         for batch in batches:
@@ -78,10 +79,10 @@ def map_suffixes(docs: DataFrame, emit, schema: str) -> DataFrame:
                 texts.append(text.as_py())
                 size += len(texts[-1])
                 if size >= CHUNK:
-                    yield from emit(Suffixes(ids, texts))
+                    yield from emit(Suffixes(ids, texts, every))
                     ids, texts, size = [], [], 0
         if texts:
-            yield from emit(Suffixes(ids, texts))
+            yield from emit(Suffixes(ids, texts, every))
 
     return docs.mapInArrow(run, schema)
 
@@ -89,8 +90,11 @@ def map_suffixes(docs: DataFrame, emit, schema: str) -> DataFrame:
 def plan_groups(docs: DataFrame) -> tuple[list[np.ndarray], int]:
     """For each prefix length, the group that each hash of a prefix belongs to, and the number of groups.
 
-    The tables have a few places for each group that the corpus needs.
+    The tables have a few places for each group that the corpus needs.  How many
+    suffixes a prefix begins is estimated from a thousand for each group, taken
+    at even distances; that only decides how evenly the tasks are loaded.
     """
+    every = max(1, GROUP // 1000)
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     places = 64 * (1 + size // (6 * GROUP))
     plan: list[np.ndarray] = []
@@ -103,8 +107,8 @@ def plan_groups(docs: DataFrame) -> tuple[list[np.ndarray], int]:
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["place", "n"])
 
         load = np.zeros(places, dtype=np.int64)
-        counted = map_suffixes(docs, count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-        load[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
+        counted = map_suffixes(docs, count, "place long, n long", every).groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        load[counted.column("place").to_numpy()] = counted.column("n").to_numpy() * every
         heavy = load > GROUP
         small = np.where(heavy, 0, load)
         table = groups + np.cumsum(small) // GROUP

@@ -55,3 +55,23 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in drop_leaked(docs, items).collect()) == [2, 3, 5]
     assert find_leaks(spark, docs, items.limit(0)).collect() == find_leaks(spark, docs.limit(0), items).collect() == []
     assert drop_leaked(docs, items.limit(0)).count() == 6
+
+
+def test_items_that_repeat_a_phrase_are_found_wherever_they_stand():
+    rng = random.Random(8)
+    phrase = "".join(rng.choice("etaoin shrdlu") for _ in range(25))
+    items = [phrase * 2 + "".join(rng.choice("etaoin shrdlu") for _ in range(n)) + phrase + "end of it" for n in (10, 60, 150)]
+    finder = LeakFinder(items)
+    for _ in range(1500):
+        number = rng.randrange(3)
+        budget = len(items[number]) // 20
+        text = phrase[rng.randint(0, 20):] * rng.randint(0, 3) + edited(rng, items[number], rng.randint(0, 2 * budget)) + phrase
+        data = text.encode().lower()
+        expected = {i for i, item in enumerate(items) if nearest_end(item.encode(), data)[0] <= len(item) // 20}
+        assert {n for n, *_ in finder.find(data)} == expected
+
+
+def test_short_items_match_whole_words_only():
+    finder = LeakFinder(["the", "Paris"])
+    assert [n for n, *_ in finder.find("other weather, comparison; Parisé".encode())] == []
+    assert [n for n, *_ in finder.find("The end of (paris)".encode())] == [0, 1]
