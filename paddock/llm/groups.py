@@ -35,7 +35,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         before = now
 
 
-def join_ids(rows: DataFrame, ids: DataFrame, on: str, how: str, items: Column | None = None) -> DataFrame:
+def join_ids(rows: DataFrame, ids: DataFrame, on: str | list[str], how: str, items: Column | None = None) -> DataFrame:
     """``rows`` joined with the stored table ``ids``; the rows are shuffled only where that is large.
 
     ``items`` is how many values a row of ``ids`` holds, if it has a list.

@@ -5,7 +5,7 @@ Comparing all pairs is out of the question, so the work is narrowed twice.
 1. The shingles of a text are dealt into small parts by their hash.  Two
    similar texts agree exactly in some of these parts, so only texts that share
    the hash of a whole part can be similar.  With 56 parts a text, a pair right
-   at the threshold is missed with a chance below 1e-9, and more similar pairs
+   at the threshold is missed with a chance below 1e-8, and more similar pairs
    far less often still.
 2. The texts connected by shared parts are joined by signature trees: a node
    holds the OR of its texts' token bitmaps and their range of sizes, and pairs
@@ -33,7 +33,8 @@ from paddock.sources.tables import read_table
 WORDS = 5
 PARTS = 56  # hashes of parts that each text is filed under
 PART_SIZE = 5  # shingles in a part of the largest texts of a class
-BLOCK = 4000  # texts of a group that a task holds from each side
+BLOCK = 4000  # texts of a group that a task holds from each side, on average,
+BLOCK_SHINGLES = 2_000_000  # and their shingles
 BITS = 2048
 FAN = 8
 
@@ -191,13 +192,11 @@ def linked(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
     return out
 
 
-def group_similar(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every row of ``docs``.
+def grouped_rows(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
+    """What ``group_similar`` returns, with two columns that tell rows apart that share an id.
 
-    Two texts link when their sets of 5-word shingles (A-Z lower-cased) have a
-    Jaccard similarity of ``percent`` or more.  Null texts and texts without
-    words have no shingles and stand alone.  A row without an id belongs to the
-    group of a row with equal shingles; without such a row its group is null.
+    They are text_hash, and group, a number that just the rows of one group of
+    linked texts have in common (null for rows without words).
     """
     def summary():
         def of(data: bytes) -> tuple:
@@ -206,7 +205,8 @@ def group_similar(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Da
 
         return of
 
-    sized = stored(spark, map_texts(docs, ["doc_id"], "text", summary, "n_shingles long, node long"), "shingle-sets")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    sized = stored(spark, map_texts(hashed, ["doc_id", "text_hash"], "text", summary, "n_shingles long, node long"), "shingle-sets")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.length("text") > 0)
 
     def file_parts(batches):
@@ -232,9 +232,11 @@ def group_similar(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Da
     shared = stored(spark, join_ids(filed, least, "key", "inner").select("a", F.col("node").alias("b")).where("a <> b").distinct(), "shared-parts")
     near = components(spark, shared)
 
-    copies = sized.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    groups = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = stored(spark, near.join(groups, "root").join(copies, "node").where("doc_id is not null").withColumn(
+    copies = sized.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    near = near.join(copies.where("doc_id is not null"), "node")
+    groups = near.groupBy("root").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = stored(spark, near.drop("size").join(groups, "root").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "near-groups")
 
     def sets(batches):
@@ -262,16 +264,46 @@ def group_similar(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Da
     links = stored(spark, tiles.groupBy("root", "i", "j").applyInPandas(link, "a long, b long").where("a <> b"), "similar-links")
     joined = components(spark, links)
     named = joined.join(copies, "node").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    names = (copies.join(joined.join(named, "root").select("node", "component_id"), "node", "left")
-             .select("node", F.coalesce("component_id", "doc_id").alias("component_id")))
+    names = (copies.join(joined.join(named, "root").select("node", "root", "component_id"), "node", "left")
+             .select("node", F.coalesce("root", "node").alias("group"), F.coalesce("component_id", "doc_id").alias("component_id")))
     return sized.join(names, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_hash", "group")
+
+
+def group_similar(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every row of ``docs``.
+
+    Two texts link when their sets of 5-word shingles (A-Z lower-cased) have a
+    Jaccard similarity of ``percent`` or more.  Null texts and texts without
+    words have no shingles and stand alone.  A row without an id belongs to the
+    group of a row with equal shingles; without such a row its group is null.
+    """
+    return grouped_rows(spark, docs, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, that of the smallest id; rows without an id stay."""
-    dropped = group_similar(spark, docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return join_ids(docs, stored(spark, dropped, "similar-documents"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of similar ones, that of the smallest id.
+
+    Rows are judged by id and text, so different texts that share an id don't
+    share their fate.  Of rows with equal id and text one stays; rows without
+    an id all stay.
+    """
+    found = stored(spark, grouped_rows(spark, docs).where("doc_id is not null"), "document-groups")
+    first = found.where("n_shingles > 0 and component_id = doc_id")
+    several = first.groupBy("group").agg(F.min("text_hash").alias("kept"), F.max("text_hash").alias("last")).where("kept <> last")
+    dropped = found.where("component_id <> doc_id").select("doc_id", "text_hash").union(
+        first.join(several, "group").where("text_hash <> kept").select("doc_id", "text_hash")).distinct()
+    repeated = found.groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")
+
+    name = "text_hash"
+    while name in docs.columns:
+        name += "_"
+    key = ["doc_id", name]
+    left = join_ids(docs.withColumn(name, F.xxhash64("text")), stored(spark, dropped.toDF(*key), "similar-documents"), key, "left_anti")
+    repeated = stored(spark, repeated.toDF(*key), "repeated-documents")
+    once = join_ids(left, repeated, key, "left_anti")
+    return once.union(join_ids(left, repeated, key, "left_semi").dropDuplicates(key)).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -91,5 +91,15 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, node int")
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in group_similar(spark, docs).collect())
     assert found == [(0, 56, 3), (0, 57, 0), (3, 56, 3), (3, 56, 3), (5, 56, 3), (7, 0, 7), (8, 0, 8), (9, 0, 9), (10, 1, 10), (11, 1, 10)]
-    assert sorted(r.doc_id or 0 for r in drop_similar(spark, docs).collect()) == [0, 0, 3, 3, 7, 8, 9, 10]
+    assert sorted(r.doc_id or 0 for r in drop_similar(spark, docs).collect()) == [0, 0, 3, 7, 8, 9, 10]
     assert group_similar(spark, docs.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    one, two, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("one", "two", "other"))
+    rows = [(1, one), (5, one), (5, two), (7, other), (7, other), (7, other + " more"), (8, ""), (9, None), (1, two + " end")]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, text_hash int")
+    left = drop_similar(spark, docs)
+    assert left.columns == docs.columns
+    found = sorted((r.doc_id, (r.text or "").split(" ")[0]) for r in left.collect())
+    assert found == [(1, "one0"), (1, "two0"), (7, "other0"), (8, ""), (9, "")]
