@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha1
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -122,18 +123,34 @@ def _member(data: bytes, start: int) -> tuple[bytes, int]:
     return b"".join(out), min(at, len(data)) - len(stream.unused_data)
 
 
+def _inside(content: bytes) -> Iterable[dict]:
+    """The records of an unpacked gzip member and the damage between them; an error if none can be read."""
+    rows, seen = read_records(content), []
+    for row in rows:
+        seen.append(row)
+        if "damage" not in row:
+            return chain(seen, rows)
+    if seen:
+        raise ValueError(seen[0]["damage"])
+    return ()
+
+
 def read_records(data: bytes) -> Iterator[dict]:
-    """All records of an archive, gzipped by record or plain, and the damaged stretches between them."""
+    """All records of an archive and the damaged stretches between them.
+
+    Archives may be plain, gzipped record by record, or gzipped as a whole.
+    ``offset`` and ``length`` tell where a record lies, or the gzip member that
+    holds it; damage inside a member is reported with the place of the member.
+    """
     at, lost, reason = 0, None, None
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
                 content, end = _member(data, at)
-                found, whole = _parse(content) if content else (None, 0)
-                if whole != len(content):
-                    raise ValueError("more than a record in a member")
+                found = _inside(content)
             else:
-                found, end = _parse(data, at)
+                row, end = _parse(data, at)
+                found = [row]
         except ValueError as error:
             if lost is None:
                 lost, reason = at, str(error)
@@ -142,8 +159,8 @@ def read_records(data: bytes) -> Iterator[dict]:
         if lost is not None:
             yield {"offset": lost, "length": at - lost, "damage": reason}
             lost = None
-        if found:
-            yield {"offset": at, "length": end - at, **found}
+        for row in found:
+            yield {**row, "offset": at, "length": end - at}
         at = end
     if lost is not None:
         yield {"offset": lost, "length": len(data) - lost, "damage": reason}
@@ -169,7 +186,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     if not payloads:
                         row.pop("payload", None)
                     rows.append({"archive": name.as_py(), **row})
-                    size += row["length"]
+                    size += len(row.get("payload") or b"") + 1000
                     if size > 4 << 20:
                         yield pa.RecordBatch.from_pylist(rows, arrow)
                         rows, size = [], 0

@@ -58,3 +58,16 @@ def test_records_around_damage_are_salvaged_and_the_gap_is_reported():
         gaps = [(r["offset"], r["length"]) for r in found if "damage" in r]
         assert gaps[:2] == [(starts[5], len(records[5])), (starts[12], 17)] and len(gaps) == 3
         assert sum(r["length"] for r in found) == hole + starts[29] + 50 - starts[14] + 7
+
+
+def test_archives_gzipped_as_a_whole():
+    records = archive(20, False)
+    whole = zlib.compress(b"".join(records), wbits=31)
+    found = list(read_records(whole + archive(1, True)[0]))
+    assert [r["record_id"] for r in found] == [f"<urn:page:{i}>" for i in [*range(20), 0]]
+    assert {(r["offset"], r["length"]) for r in found[:20]} == {(0, len(whole))} and found[20]["offset"] == len(whole)
+    # A record damaged for the test before the archive was packed.
+    records[7] = records[7][:30] + b"?" * 40 + records[7][70:]
+    found = list(read_records(zlib.compress(b"".join(records), wbits=31)))
+    assert [r.get("record_id") for r in found] == [None if i == 7 else f"<urn:page:{i}>" for i in range(20)]
+    assert found[7]["damage"]
