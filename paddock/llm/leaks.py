@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.frames import slices
+from paddock.llm.memo import worker_tables
 from paddock.sources.tables import read_table
 
 BYTES_PER_EDIT = 20
@@ -100,12 +100,6 @@ def stands_alone(data: bytes, start: int, end: int) -> bool:
     return not (WORD_BYTE.match(data[start - 1:start + 1]) if start else None) and not WORD_BYTE.match(data[end - 1:end + 1])
 
 
-@lru_cache(maxsize=2)
-def finder(items: tuple[str, ...]) -> LeakFinder:
-    """One finder per Python worker."""
-    return LeakFinder(items)
-
-
 def item_blocks(items: DataFrame) -> Iterator[tuple[list, tuple[str, ...]]]:
     """Ids and texts of the items, null and empty ones aside, in blocks of bounded size."""
     items = items.where(F.length("text") > 0).select("item_id", "text").distinct()
@@ -133,7 +127,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
         def run(batches, ids=ids, texts=texts):
             from pyspark.sql.pandas.types import to_arrow_schema
 
-            f = finder(texts)
+            f = worker_tables(LeakFinder, texts)
             for batch in batches:
                 for part in slices(batch):
                     rows = [(doc, ids[number], edits, start, end)
@@ -148,7 +142,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
 def _free_of(items: tuple[str, ...]):
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        f = finder(items)
+        f = worker_tables(LeakFinder, items)
         return texts.map(lambda t: next(f.find((t or "").encode()), None) is None).astype(bool)
 
     return clean

@@ -1,7 +1,8 @@
-"""A bounded memo for functions of words, most of which recur."""
+"""What Python workers keep from task to task: bounded memos, and the tables of one operator."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 
@@ -25,3 +26,26 @@ class Memo(dict):
             self.clear()
         self[key] = value
         return value
+
+
+_tables: dict = {}
+
+
+def worker_tables(make: Callable, *args):
+    """``make(*args)``, kept in this Python worker until other tables are asked for.
+
+    Spark hands the same workers to job after job, so each operator's tables
+    and memos take the place of those before.
+    """
+    key = make, args
+    if key not in _tables:
+        release_tables()
+        _tables[key] = make(*args)
+    return _tables[key]
+
+
+def release_tables() -> None:
+    """Free what ``worker_tables`` holds, before work that needs the memory itself."""
+    if _tables:
+        _tables.clear()
+        gc.collect()  # memos and their functions refer to each other

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.frames import map_texts, stored
+from paddock.llm.memo import release_tables
 from paddock.sources.tables import read_table
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -137,6 +138,7 @@ def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     @F.pandas_udf(MEASURES)
     def measures(texts: pd.Series) -> pd.DataFrame:
+        release_tables()
         names = [m.split()[0] for m in MEASURES.split(", ")]
         return pd.DataFrame([measure((t or "").encode()) for t in texts], columns=names, dtype="int64")
 

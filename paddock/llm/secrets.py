@@ -6,7 +6,6 @@ automata, to fix the exact spans.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.automaton import compile_patterns
 from paddock.llm.frames import map_texts
+from paddock.llm.memo import worker_tables
 from paddock.sources.tables import read_table
 
 
@@ -115,12 +115,6 @@ class Scanner:
         return "".join(out) + text[done:]
 
 
-@lru_cache(maxsize=2)
-def scanner(rules: tuple[Rule, ...] = RULES) -> Scanner:
-    """One scanner per Python worker: its automata are built once."""
-    return Scanner(rules)
-
-
 def find_secrets(docs: DataFrame) -> DataFrame:
     """The secrets in every text: a count of each basic kind and all spans as ``kind:start:end``.
 
@@ -130,7 +124,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     repeated rows are scanned each by itself, and other columns are left out.
     """
     def make():
-        s = scanner()
+        s = worker_tables(Scanner, RULES)
 
         def scan(data: bytes) -> tuple:
             found = s.find_in_characters(data)
@@ -152,7 +146,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
-        s = scanner()
+        s = worker_tables(Scanner, RULES)
         return texts.map(lambda t: t if t is None else s.masked(t))
 
     out = docs.withColumn("text", masked("text"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.frames import map_texts, slices, stored
 from paddock.llm.groups import components, join_ids
+from paddock.llm.memo import release_tables
 from paddock.sources.tables import read_table
 
 WORDS = 5
@@ -199,6 +200,8 @@ def grouped_rows(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Dat
     linked texts have in common (null for rows without words).
     """
     def summary():
+        release_tables()
+
         def of(data: bytes) -> tuple:
             tokens = shingles(data)
             return len(tokens), fingerprint(tokens)
@@ -256,6 +259,7 @@ def grouped_rows(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Dat
         "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "tokens")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
+        release_tables()
         rows = rows.drop_duplicates("node")
         found = linked([np.frombuffer(t, dtype=np.uint64) for t in rows["tokens"]], percent)
         nodes = rows["node"].to_numpy()

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from paddock.llm.frames import map_texts, slices
-from paddock.llm.memo import Memo
+from paddock.llm.memo import Memo, worker_tables
 from paddock.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
@@ -174,12 +173,6 @@ class PieceCodec:
         return self._decode(ids)[1:]
 
 
-@lru_cache(maxsize=2)
-def codec(pieces: tuple[tuple[str, float, str], ...]) -> PieceCodec:
-    """One codec per Python worker, so that its memos last from task to task."""
-    return PieceCodec(pieces)
-
-
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` with the ids of each text in the column token_ids, without begin or end ids.
 
@@ -192,7 +185,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     schema = StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c = codec(pieces)
+        c = worker_tables(PieceCodec, pieces)
         for batch in batches:
             for part in slices(batch, 100):  # ids are held as numbers, and for few texts at a time
                 texts = (c.round_trip(t.as_py() or "")[0] for t in part.column(at))
@@ -209,7 +202,7 @@ def digest_tokens(docs: DataFrame, model: str) -> DataFrame:
     pieces = read_pieces(model)
 
     def make():
-        c = codec(pieces)
+        c = worker_tables(PieceCodec, pieces)
 
         def digest(data: bytes) -> tuple:
             ids, text = c.round_trip(data.decode("utf-8", "replace"))
