@@ -213,6 +213,7 @@ def grouped_rows(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Dat
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.length("text") > 0)
 
     def file_parts(batches):
+        release_tables()
         seen: set[int] = set()  # copies within a task are filed once
         for batch in batches:
             for part in slices(batch):
@@ -243,6 +244,7 @@ def grouped_rows(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Dat
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "near-groups")
 
     def sets(batches):
+        release_tables()
         for batch in batches:
             for part in slices(batch):
                 tokens = [shingles(t.as_py()) for t in part.column(0)]
