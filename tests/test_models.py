@@ -4,6 +4,7 @@ made-up tables that include nulls, NaN, ties and repeated rows."""
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -252,3 +253,21 @@ def test_silhouettes_of_a_sample_equal_those_of_all_points(spark):
     got = M.sample_silhouettes(points, sample, ["x", "y"], "c").toPandas().sort_values("_pid")
     want = M.silhouette_scores(points, points, ["x", "y"], "c").where("_pid % 50 = 0").toPandas().sort_values("_pid")
     np.testing.assert_allclose(got["silhouette"], want["silhouette"], rtol=1e-9)
+
+
+def test_distance_sums_hold_few_distances_at_once():
+    rng = np.random.default_rng(5)
+    points = pd.DataFrame(rng.normal(size=(3000, 3)), columns=["_x0", "_x1", "_x2"])
+    tile = points.assign(_lab=rng.integers(0, 4, 3000))
+    query = points[:2000].assign(_pid=range(2000), _own=0)
+    tracemalloc.start()
+    found = M._tile_distance_sums(query, tile)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+    some = found[found["_pid"] == 7].set_index("_ref_label")
+    apart = np.linalg.norm(points.to_numpy() - points.to_numpy()[7], axis=1)
+    for label in range(4):
+        own = (tile["_lab"] == label).to_numpy()
+        assert some.loc[label, "_cnt"] == own.sum()
+        assert some.loc[label, "_dsum"] == pytest.approx(apart[own].sum(), rel=1e-12)
