@@ -271,3 +271,11 @@ def test_distance_sums_hold_few_distances_at_once():
         own = (tile["_lab"] == label).to_numpy()
         assert some.loc[label, "_cnt"] == own.sum()
         assert some.loc[label, "_dsum"] == pytest.approx(apart[own].sum(), rel=1e-12)
+
+
+def test_cluster_sums_match_all_distances():
+    points = np.array([[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [5.0, 1.0]])
+    centers = np.array([[0.0, 0.0], [2.0, 0.0], [9.0, 9.0]])
+    found = M._cluster_sums(points.T.copy(), centers)
+    # The second point lies between two centres and goes to the first; no point is near the last.
+    assert found.tolist() == [[2, 1, 1, 0], [2, 10, 7, 1], [0, 0, 0, 0]]
