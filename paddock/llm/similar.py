@@ -6,8 +6,11 @@ Comparing all pairs is out of the question, so the work is narrowed twice.
    similar texts agree exactly in some of these parts, so only texts that share
    the hash of a whole part can be similar.  With 56 parts a text, a pair right
    at the threshold is missed with a chance below 1e-8, and more similar pairs
-   far less often still.
-2. The texts connected by shared parts are joined by signature trees: a node
+   far less often still.  Texts that merely quote the same passage share parts
+   too.  So of the texts under one part only those with close sketches (a bit
+   for each of 256 minima of their hashes) stay together; otherwise a few
+   common passages would tie most of a large corpus into one group.
+2. The texts connected in this way are joined by signature trees: a node
    holds the OR of its texts' token bitmaps and their range of sizes, and pairs
    of nodes are followed downwards only while their largest possible overlap
    still allows a link.  What remains is compared exactly.
@@ -18,6 +21,7 @@ cut into blocks that are joined pairwise in separate tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -38,6 +42,8 @@ BLOCK = 4000  # texts of a group that a task holds from each side, on average,
 BLOCK_SHINGLES = 2_000_000  # and their shingles
 BITS = 2048
 FAN = 8
+SKETCH_BITS = 256
+SKETCH_GAP = 64  # bits in which sketches of similar texts may differ: 26 on average at the threshold, more than 64 with a chance below 1e-10
 
 _random = np.random.default_rng(20240229)
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -46,6 +52,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 BYTE_VALUES[SPACE] = 0
 PLACES = (_random.integers(1, 1 << 62, WORDS, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SKETCH_FACTORS = _random.integers(0, 1 << 31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -78,6 +85,72 @@ def fingerprint(tokens: np.ndarray) -> int:
     return int(mixed(np.array([tokens.sum(dtype=np.uint64) + np.uint64(len(tokens))]))[0].astype(np.int64))
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """Bits of which two texts share more the more similar they are: half of them by chance, all if equal."""
+    least, short = np.full(SKETCH_BITS, np.iinfo(np.uint32).max, dtype=np.uint32), tokens.astype(np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(least, (short[at:at + 512, None] * SKETCH_FACTORS).min(axis=0), out=least)
+    return np.packbits((mixed(least.astype(np.uint64)) & np.uint64(1)).astype(bool)).tobytes()
+
+
+def close(sketches: np.ndarray, to: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sketches ^ to).sum(axis=1, dtype=np.int64) <= SKETCH_GAP
+
+
+def close_groups(sketches: np.ndarray) -> np.ndarray:
+    """For every sketch the first one of its group, the groups being connected by close pairs."""
+    first = np.arange(len(sketches))
+    left = first.copy()
+    while len(left):
+        start, left = left[0], left[1:]
+        reached = [start]
+        while reached and len(left):
+            near = close(sketches[left], sketches[reached.pop()])
+            if near.any():
+                first[left[near]] = start
+                reached.extend(left[near].tolist())
+                left = left[~near]
+    return first
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by key, in pieces that never part the rows of one key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column("key").to_numpy()
+        if held and keys[-1] == held[-1].column("key")[0].as_py():
+            held.append(batch)
+            continue
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if held or cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+        held = [batch.slice(cut)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def close_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect the texts with close sketches under each key; rows come sorted by key and node."""
+    release_tables()
+    for rows in whole_keys(batches):
+        keys, nodes = rows["key"].to_numpy(), rows["node"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint64).reshape(len(keys), -1)
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])
+        keys, nodes, sketches = keys[new], nodes[new], sketches[new]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        first = np.repeat(starts, sizes)
+        near = close(sketches, sketches[first])
+        mixed_keys = (sizes > 2) & ~np.logical_and.reduceat(near, starts)
+        first = np.where(near, first, np.arange(len(keys)))
+        for start, size in zip(starts[mixed_keys].tolist(), sizes[mixed_keys].tolist()):
+            first[start:start + size] = start + close_groups(sketches[start:start + size])
+        links = np.unique(np.stack([nodes[first], nodes], axis=1)[first != np.arange(len(keys))], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+
 @cache
 def size_classes() -> np.ndarray:
     """Smallest size of each class; a class is wider than the sizes of similar texts can differ."""
@@ -204,12 +277,13 @@ def grouped_rows(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Dat
 
         def of(data: bytes) -> tuple:
             tokens = shingles(data)
-            return len(tokens), fingerprint(tokens)
+            return len(tokens), fingerprint(tokens), sketch(tokens)
 
         return of
 
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    sized = stored(spark, map_texts(hashed, ["doc_id", "text_hash"], "text", summary, "n_shingles long, node long"), "shingle-sets")
+    sized = stored(spark, map_texts(hashed, ["doc_id", "text_hash"], "text", summary, "n_shingles long, node long, sketch binary"),
+                   "shingle-sets")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.length("text") > 0)
 
     def file_parts(batches):
@@ -230,11 +304,13 @@ def grouped_rows(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Dat
                                                      names=["key", "node"])
 
     filed = stored(spark, texts.select("text").mapInArrow(file_parts, "key long, node long"), "text-parts")
-    least = stored(spark, filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-                   .where("a <> b").select("key", "a"), "shared-keys")
+    keys = stored(spark, filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+                  .where("a <> b").select("key"), "shared-keys")
     # Parts of one text alone, by far the most, are gone before anything is joined.
-    shared = stored(spark, join_ids(filed, least, "key", "inner").select("a", F.col("node").alias("b")).where("a <> b").distinct(), "shared-parts")
-    near = components(spark, shared)
+    shared = stored(spark, join_ids(filed, keys, "key", "inner"), "shared-parts")
+    sketches = sized.where("n_shingles > 0").groupBy("node").agg(F.min("sketch").alias("sketch"))
+    near = components(spark, shared.join(sketches, "node").select("key", "node", "sketch").repartition("key")
+                      .sortWithinPartitions("key", "node").mapInArrow(close_links, "a long, b long"))
 
     copies = sized.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     near = near.join(copies.where("doc_id is not null"), "node")

@@ -2,9 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from paddock.llm.groups import components
-from paddock.llm.similar import document_groups, drop_similar, group_similar, linked, part_keys, shingles
+from paddock.llm.similar import (close_links, document_groups, drop_similar, group_similar, linked, part_keys, shingles,
+                                 sketch)
 
 
 def word_sets(texts):
@@ -71,6 +73,32 @@ def test_tree_join_equals_comparing_all_pairs():
         assert {(i, least[g]) for i, g in enumerate(found.tolist())} == {(i, c) for i, _, c in expected}
 
 
+def test_texts_that_only_quote_the_same_passage_are_not_compared(spark, monkeypatch, tmp_path):
+    passage = " ".join(f"quoted{i}" for i in range(25))
+    texts = [passage + "".join(f" own{n}of{i}" for i in range(40)) for n in range(400)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string")
+    monkeypatch.setattr("paddock.llm.frames.work_path", lambda _, name: f"{tmp_path}/{name}")
+    monkeypatch.setattr("paddock.llm.groups.stored", lambda _, df, name: df.localCheckpoint())
+    found = group_similar(spark, docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 400 for i in range(401)}
+    assert spark.read.parquet(f"{tmp_path}/shared-parts").select("node").distinct().count() > 300
+    assert spark.read.parquet(f"{tmp_path}/near-groups").count() == 2
+
+
+def test_close_texts_under_a_key_are_linked_across_batches():
+    rng = np.random.default_rng(5)
+    families = [rng.integers(1, 1 << 63, 100, dtype=np.uint64) for _ in range(3)]
+    sets = [np.concatenate([f[i:], rng.integers(1, 1 << 63, i, dtype=np.uint64)]) for f in families for i in range(10)]
+    order = rng.permutation(30)  # the families lie mixed under key 1; key 2 holds two texts that differ
+    rows = [(1, node, sketch(sets[i])) for node, i in enumerate(order)] + [(2, 50, sketch(families[0])), (2, 51, sketch(families[1]))]
+    expected = {node: min(m for m, j in enumerate(order) if j // 10 == i // 10) for node, i in enumerate(order)}
+    for size in (1, 7, 32):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[at:at + size])], names=["key", "node", "sketch"])
+                   for at in range(0, len(rows), size)]
+        links = {b: a for batch in close_links(iter(batches)) for a, b in zip(*batch.to_pydict().values())}
+        assert links == {node: first for node, first in expected.items() if node != first}
+
+
 def test_shingles_and_parts():
     assert len(shingles(b"")) == len(shingles(b" \n\t ")) == 0
     assert shingles(b"A b").tolist() == shingles(b"  a\n\tB ").tolist() != shingles(b"ab").tolist()
