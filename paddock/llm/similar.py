@@ -43,7 +43,7 @@ BLOCK_SHINGLES = 2_000_000  # and their shingles
 BITS = 2048
 FAN = 8
 SKETCH_BITS = 256
-SKETCH_GAP = 64  # bits in which sketches of similar texts may differ: 26 on average at the threshold, more than 64 with a chance below 1e-10
+SKETCH_GAP = 64  # sketches of similar texts differ in at most so many bits; more have a chance below 1e-10
 
 _random = np.random.default_rng(20240229)
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
