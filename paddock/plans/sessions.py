@@ -30,9 +30,11 @@ def timing_sheet(raw: DataFrame) -> DataFrame:
     row = F.xxhash64(*raw.columns).alias("row")  # tells repeated rows from laps with equal times
     parts = F.split("archive_path", "/")
     valid = ~F.col("Deleted")
-    times = {c: F.when(valid, T.finite(duration_seconds(c))).alias(c) for c in
-             ("LapTime", "Sector1Time", "Sector2Time", "Sector3Time")}
-    laps = raw.select("archive_path", "Driver", F.col("LapNumber").cast("int").alias("LapNumber"), *times.values(), row).distinct()
+    times = ["LapTime", "Sector1Time", "Sector2Time", "Sector3Time"]
+    # Reading a time is costly, so it is a step of its own: the next one uses its result several times.
+    read = raw.select("archive_path", "Driver", F.col("LapNumber").cast("int").alias("LapNumber"),
+                      *[F.when(valid, duration_seconds(c)).alias(c) for c in times], row)
+    laps = read.withColumns({c: T.finite(c) for c in times}).distinct()
     timed = F.when(F.col("LapTime").isNotNull(), F.struct("LapTime", "LapNumber"))
     ideal = F.min("Sector1Time") + F.min("Sector2Time") + F.min("Sector3Time")
     drivers = laps.groupBy("archive_path", "Driver").agg(
