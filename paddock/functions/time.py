@@ -28,12 +28,14 @@ def duration_seconds(c: str | Column) -> Column:
 
     Plain numbers are read as seconds; anything else gives null.
     """
-    s = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    pattern = r"^(?:(-?\d+) days? )?(\d+):(\d{2}):(\d{2}(?:\.\d+)?)$"
-    days = F.regexp_extract(s, pattern, 1)
-    hours = F.regexp_extract(s, pattern, 2)
-    mins = F.regexp_extract(s, pattern, 3)
-    secs = F.regexp_extract(s, pattern, 4)
+    s = F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
+    # One pattern says whether the text is a duration; then its parts stand between known marks, which are quick to find.
+    pattern = r"^(?:-?\d+ days? )?\d+:\d{2}:\d{2}(?:\.\d+)?$"
+    before = F.substring_index(s, ":", 1)
+    days = F.when(before.contains(" "), F.substring_index(before, " ", 1))
+    hours = F.substring_index(before, " ", -1)
+    mins = F.substring_index(F.substring_index(s, ":", 2), ":", -1)
+    secs = F.substring_index(s, ":", -1)
     parsed = (F.coalesce(days.try_cast("double"), F.lit(0.0)) * 86400.0
               + hours.try_cast("double") * 3600.0
               + mins.try_cast("double") * 60.0
