@@ -279,3 +279,16 @@ def test_cluster_sums_match_all_distances():
     found = M._cluster_sums(points.T.copy(), centers)
     # The second point lies between two centres and goes to the first; no point is near the last.
     assert found.tolist() == [[2, 1, 1, 0], [2, 10, 7, 1], [0, 0, 0, 0]]
+
+
+def test_mean_silhouettes_measure_each_distance_once_for_all_labellings(spark, monkeypatch):
+    monkeypatch.setattr(M, "WIDE_TILE_ROWS", 500)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1200, 2))
+    two, three = (x[:, 0] > 0).astype(int), np.where(np.arange(1200) == 7, 2, (x[:, 1] > 0.3).astype(int))  # one point is alone
+    rows = [(i, float(a), float(b), int(t), int(u), 0) for i, ((a, b), t, u) in enumerate(zip(x, two, three))]
+    points = spark.createDataFrame(rows, "_pid long, a double, b double, two int, three int, one int")
+    found = M.mean_silhouettes(points, ["a", "b"], {"two": 2, "three": 4, "one": 1})
+    alone = [M.silhouette_scores(points, points, ["a", "b"], c).agg({"silhouette": "avg"}).first()[0] for c in ("two", "three", "one")]
+    assert found == pytest.approx(alone, abs=1e-12)
+    assert M.mean_silhouettes(points.limit(0), ["a", "b"], {"two": 2}) == [None]
