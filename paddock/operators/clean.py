@@ -118,11 +118,14 @@ def normalize_nulls(df: DataFrame, tokens=T.NULL_TOKENS) -> DataFrame:
 
 
 def near_best(laps: DataFrame, session: list[str], slack_s: float = 8.0) -> DataFrame:
-    """Laps at most ``slack_s`` above the shortest of their session, compared to the microsecond."""
+    """Laps at most ``slack_s`` above the shortest of their session, compared to the microsecond.
+
+    The table of shortest laps has one row per session and is broadcast, never the laps.
+    """
     time = F.round(F.col("lap_time_s") * 1_000_000)
     best = laps.groupBy(*[F.col(k).alias(f"_{k}") for k in session]).agg((F.min(time) + slack_s * 1_000_000).alias("_most"))
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in session]
-    return laps.join(best, same).where(time <= F.col("_most")).select(*laps.columns)
+    return laps.join(F.broadcast(best), same).where(time <= F.col("_most")).select(*laps.columns)
 
 
 def top_per_key(df: DataFrame, keys: list[str], order: list[Column], largest: bool = True) -> DataFrame:

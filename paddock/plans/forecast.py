@@ -27,8 +27,8 @@ RIDGE = 0.1
 def practice_laps(laps: DataFrame) -> DataFrame:
     """Clean, representative laps of the practice sessions; ``stored_session`` keeps the label they were stored under."""
     kept, _ = clean_laps(laps.withColumn("stored_session", F.col("session")), keep=("stored_session",))
-    named = kept.distinct().withColumn("session", T.audit_session("stored_session"))
-    return near_best(named.where(F.col("session").isin("FP1", "FP2", "FP3")), [*EVENT, "session"])
+    named = kept.withColumn("session", T.audit_session("stored_session"))
+    return near_best(named.where(F.col("session").isin("FP1", "FP2", "FP3")), [*EVENT, "session"]).distinct()
 
 
 def with_conditions(laps: DataFrame, weather: DataFrame, circuits: DataFrame, features: DataFrame) -> DataFrame:
@@ -86,9 +86,11 @@ def forecast(laps: DataFrame) -> DataFrame:
 def predict_final_practice(spark: SparkSession, root: str) -> DataFrame:
     """Every lap of the third practice with its forecast from the weekend's earlier practice, tyres and weather."""
     prepare_session(spark)
-    laps = practice_laps(read_table(spark, root, "laps"))
-    known = with_conditions(laps, *(read_table(spark, root, t) for t in ("weather_log", "circuits", "circuit_features")))
     path = work_path(spark, "practice_laps")
+    write_table(practice_laps(read_table(spark, root, "laps")), path)  # the joins below read them several times
+    known = with_conditions(spark.read.parquet(path),
+                            *(read_table(spark, root, t) for t in ("weather_log", "circuits", "circuit_features")))
+    path = work_path(spark, "practice_conditions")
     write_table(known, path)
     return forecast(spark.read.parquet(path)).select("year", "gp_name", F.col("stored_session").alias("session"), "driver", "lap_number",
                                   "lap_time_s", "predicted_s")

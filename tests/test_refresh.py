@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from paddock.plans import forecast as plan
 from paddock.plans.forecast import forecast, practice_laps, with_conditions
 from paddock.plans.joined import JOINED_COLUMNS, laps_with_weather
 from paddock.plans.refresh import refresh_tables
@@ -61,3 +62,16 @@ def test_key_columns_without_values_are_derived(spark):
     laps = spark.createDataFrame([(None, "2022-03-01 00:00:00", None, "Alpha")], "year int, t string, session string, event string")
     row = with_lap_headers(laps.withColumn("timestamp_utc", F.to_timestamp("t"))).first()
     assert (row["year"], row["gp_name"], row["session"]) == (2022, "Alpha", "UNKNOWN_SESSION")
+
+
+def test_practice_laps_are_cleaned_once(spark, small, monkeypatch):
+    given = []
+
+    def matched(laps, *tables):
+        given.append(laps)
+        return with_conditions(laps, *tables)
+
+    monkeypatch.setattr(plan, "with_conditions", matched)
+    assert plan.predict_final_practice(spark, small).count() > 0
+    files = given[0].inputFiles()
+    assert files and all("/practice_laps-" in f for f in files)
