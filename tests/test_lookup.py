@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators.lookup import attach_circuit_contains
+from paddock.operators.lookup import attach_circuit, attach_circuit_contains
 
 
 @pytest.fixture
@@ -18,10 +18,11 @@ def stored_laps(spark, tmp_path):
     return spark.read.parquet(path)
 
 
-def test_laps_are_never_the_side_that_is_broadcast(spark, stored_laps, capsys):
-    circuits = spark.createDataFrame([("monza", "Monza", ["monza"], 1)],
+@pytest.mark.parametrize("attach", [attach_circuit, attach_circuit_contains])
+def test_laps_are_never_the_side_that_is_broadcast(spark, stored_laps, capsys, attach):
+    circuits = spark.createDataFrame([("monza", "Monza", ["monza", "monza grand prix"], 1)],
                                      "circuit_id string, name string, aliases array<string>, list_position long")
-    placed = attach_circuit_contains(stored_laps, "gp_name", circuits).where("circuit_id is not null")
+    placed = attach(stored_laps, "gp_name", circuits).where("circuit_id is not null")
     placed.explain()
     outermost = re.search(r"BroadcastHashJoin .*|SortMergeJoin .*", capsys.readouterr().out).group()
     assert "BuildRight" in outermost
