@@ -100,6 +100,19 @@ def test_kmeans_recovers_separated_clusters(spark):
     assert list(np.argsort(centres[:, 0], kind="stable")) == [0, 1, 2] or centres[0, 0] <= centres[1, 0]
 
 
+def test_kmeans_finishes_only_the_best_restarts_on_all_points(spark, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(5_000, 3)) * [3.0, 2.0, 1.0]  # no gaps, so centres settle slowly
+    passes, step = [], M._lloyd_step
+    monkeypatch.setattr(M, "_lloyd_step", lambda *args: passes.append(len(args[2])) or step(*args))
+    df = spark.createDataFrame(pd.DataFrame(points, columns=["x", "y", "z"]))
+    centers, cost = M.kmeans_centers(df, ["x", "y", "z"], 5, restarts=12)
+    distances = ((points[:, None] - centers) ** 2).sum(axis=2)
+    nearest = distances.argmin(axis=1)
+    np.testing.assert_allclose([points[nearest == j].mean(axis=0) for j in range(5)], centers, atol=1e-5)
+    assert cost == pytest.approx(distances.min(axis=1).sum(), rel=1e-6)
+    assert max(passes) <= M.FINALISTS
+
+
 def _silhouette_brute(pts, labels):
     d = np.sqrt(((pts[:, None, :] - pts[None]) ** 2).sum(axis=2))
     out = []
